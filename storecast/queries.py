@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.operators import experiment, quality, receipts, reports, star, upsert
+from storecast.operators import backtest, experiment, features, forecast, quality, receipts, reports, series, star, upsert
+from storecast.plans.forecasting import ChainForecast, StoreForecasts
 from storecast.plans.model import StarModel
 from storecast.sources.tables import Sources
 
@@ -202,3 +203,185 @@ def store_type_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     m = StarModel(spark, data_dir)
     panel = m.open_day_panel.join(m.dim_store.select("store_key", "store_type"), "store_key")
     return experiment.grouped_promo_lift(panel, ["store_type"])
+
+
+# ---------------------------------------------------------------- series and features
+def _chain(spark: SparkSession, data_dir: str) -> ChainForecast:
+    return ChainForecast(StarModel(spark, data_dir))
+
+
+SERIES_COLUMNS = ["date", "sales", "promo_rate", "open_stores"]
+
+
+def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain-total daily series from staged rows, promo rate over all stores seen."""
+    return series.daily_series(StarModel(spark, data_dir).stg_sales).select(*SERIES_COLUMNS)
+
+
+def daily_series_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain-total daily series from the star schema; the forecasts' input."""
+    m = StarModel(spark, data_dir)
+    return series.daily_series_marts(m.fct_sales, m.dim_date, m.dim_store).select(*SERIES_COLUMNS)
+
+
+def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean promotion rate and open stores per weekday of the chain series."""
+    return series.weekday_profile(_chain(spark, data_dir).series, ["segment"]).drop("segment")
+
+
+def future_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 42 dates after the chain series with their weekday profile values."""
+    return _chain(spark, data_dir).calendar.drop("segment")
+
+
+def history_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 120 rows of the chain series."""
+    return reports.window_last_rows(_chain(spark, data_dir).series, "date", 120, ["segment"]).select("date", "sales")
+
+
+def _chain_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.with_features(_chain(spark, data_dir).series, ["segment"])
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales 1, 7, 14, 21 and 28 rows back."""
+    return _chain_features(spark, data_dir).select("date", "sales", *[f"lag_{k}" for k in features.LAGS])
+
+
+def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sales of the previous 7 and 28 rows."""
+    return _chain_features(spark, data_dir).select("date", "roll_mean_7", "roll_mean_28")
+
+
+def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample deviation of the previous 7 rows."""
+    return _chain_features(spark, data_dir).select("date", "roll_std_7")
+
+
+def same_weekday_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the sales 7, 14, 21 and 28 rows back."""
+    return _chain_features(spark, data_dir).select("date", "samedow_mean_4")
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday, month, day of year with its yearly sine and cosine, and trend."""
+    return _chain_features(spark, data_dir).select("date", "dow", "month", "doy", "doy_sin", "doy_cos", "trend")
+
+
+def supervised_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete feature rows of the chain series."""
+    return _chain(spark, data_dir).features.select(*features.SUPERVISED_COLUMNS)
+
+
+def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold and expanding training window of each holdout row."""
+    return features.walk_forward_folds(_chain(spark, data_dir).features, ["segment"]).drop("segment")
+
+
+# ---------------------------------------------------------------- backtests and forecasts
+BACKTEST_COLUMNS = ["forecast_date", "model", "actual_sales", "predicted_sales"]
+
+
+def backtest_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal-naive predictions of the last 84 days."""
+    return _chain(spark, data_dir).naive().select(*BACKTEST_COLUMNS)
+
+
+def backtest_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step SARIMA airline-model backtest of the last 84 days."""
+    return _chain(spark, data_dir).sarima().select(*BACKTEST_COLUMNS)
+
+
+def backtest_gbm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step boosted-tree backtest of the last 84 days, refitted weekly."""
+    return _chain(spark, data_dir).gbm().select(*BACKTEST_COLUMNS)
+
+
+def gbm_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One boosted-tree fit on all but the last 84 rows, predicting those rows."""
+    return backtest.gbm_fit_predict(_chain(spark, data_dir).features, ["segment"]).select(
+        "forecast_date", "actual_sales", "predicted_sales"
+    )
+
+
+METRIC_COLUMNS = ["model", "mae", "baseline_mae", "improvement_pct", "beats_baseline"]
+
+
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE of the three backtests against the seasonal-naive baseline."""
+    return _chain(spark, data_dir).metrics.select(*METRIC_COLUMNS)
+
+
+def metrics_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast models by ascending MAE."""
+    return _chain(spark, data_dir).metrics.select(*METRIC_COLUMNS).orderBy("mae", "model")
+
+
+def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned model with the lowest backtest MAE."""
+    return _chain(spark, data_dir).best.select("best_model", "best_mae")
+
+
+def forecast_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the best learned model beats seasonal naive, as a column."""
+    return _chain(spark, data_dir).gate.select("segment", "naive_mae", "best_model", "best_mae", "passed")
+
+
+def residual_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population deviation of the chosen model's errors and the band half-width."""
+    return _chain(spark, data_dir).band.select("segment", "model", "sigma", "half_width")
+
+
+def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive 42-day chain forecast with its band."""
+    return _chain(spark, data_dir).future.select(
+        "step", "forecast_date", "model", "predicted_sales", "yhat_lower", "yhat_upper"
+    )
+
+
+def forecast_backtest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard rows of the chosen model's backtest."""
+    return (
+        _chain(spark, data_dir)
+        .mart.filter(~F.col("is_future"))
+        .select("forecast_date", "actual_sales", "predicted_sales", "model")
+        .orderBy("forecast_date")
+    )
+
+
+def forecast_future_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard rows of the forward forecast."""
+    return (
+        _chain(spark, data_dir)
+        .mart.filter(F.col("is_future"))
+        .select("forecast_date", "predicted_sales", "yhat_lower", "yhat_upper", "model")
+        .orderBy("forecast_date")
+    )
+
+
+def backtest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual, chosen-model and naive predictions per holdout date."""
+    c = _chain(spark, data_dir)
+    return forecast.backtest_comparison(c.backtests, c.best, ["segment"]).drop("segment")
+
+
+def forecast_vs_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 42-day chain forecast against later till sales."""
+    c = _chain(spark, data_dir)
+    rollup = receipts.receipts_daily_rollup(c.model.sources.pos_receipts)
+    return forecast.forecast_vs_receipts(c.future, rollup)
+
+
+def store_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal-naive MAE of every store's own series."""
+    return StoreForecasts(StarModel(spark, data_dir)).seasonal_naive_summary()
+
+
+def store_sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SARIMA backtest of every store with at least 120 days."""
+    return StoreForecasts(StarModel(spark, data_dir)).sarima()
+
+
+def store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """42-day boosted-tree forecast with band for every store with enough history."""
+    return StoreForecasts(StarModel(spark, data_dir)).forecasts()

@@ -75,3 +75,29 @@ def job_folder(spark: SparkSession, job: str, *parts: str) -> str:
     """
     key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12] if parts else "default"
     return os.path.join(checkpoint_root(spark), "storecast", job, key)
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the session's checkpoint folder and read it back.
+
+    Results that took model fits to compute are stored once and reused, so a
+    lost executor or a second consumer never refits them.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark, checkpoint_root(spark) + "/storecast/checkpoints")
+    return df.checkpoint(eager=True)
+
+
+def spread_by(df, *cols, tasks_per_core: int = 4):
+    """Hash-partition ``df`` on ``cols`` over every core for compute-heavy groups.
+
+    Model fitting per group costs far more than its input's bytes suggest, so
+    the partition count is pinned to a few tasks per core instead of being
+    coalesced by size; several tasks per core even out groups of unequal cost.
+    A grouped operator on the same columns reuses this partitioning without
+    another shuffle.
+    """
+    spark = df.sparkSession
+    cores = max(spark.sparkContext.defaultParallelism, 1)
+    n = max(cores * tasks_per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *cols)
