@@ -52,9 +52,9 @@ def stg_store(store_master: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL of the two staging models over the source tables, used as
-# common table expressions by the oracles of the models built on them.
-STG_SALES_SQL = """
+# SQL of the two staging models over a source table: the staging views of the
+# warehouse, and the reference the other models' SQL builds on.
+STG_SALES_TEMPLATE = """
 SELECT store_id AS store_key, sale_date, day_of_week,
        CAST(COALESCE(sales, 0) AS DECIMAL(18,2)) AS sales,
        CAST(COALESCE(customers, 0) AS INTEGER) AS customers,
@@ -62,13 +62,16 @@ SELECT store_id AS store_key, sale_date, day_of_week,
        CAST(COALESCE(promo, 0) AS INTEGER) AS promo,
        COALESCE(state_holiday, '0') AS state_holiday,
        CAST(COALESCE(school_holiday, 0) AS INTEGER) AS school_holiday
-FROM store_days
+FROM {source}
 """
 
-STG_STORE_SQL = """
+STG_STORE_TEMPLATE = """
 SELECT store_id AS store_key, store_type, assortment,
        CASE assortment WHEN 'a' THEN 'basic' WHEN 'b' THEN 'extra'
                        WHEN 'c' THEN 'extended' ELSE 'unknown' END AS assortment_name,
        competition_distance
-FROM store_master
+FROM {source}
 """
+
+STG_SALES_SQL = STG_SALES_TEMPLATE.format(source="store_days")
+STG_STORE_SQL = STG_STORE_TEMPLATE.format(source="store_master")

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from storecast.operators import backtest, experiment, features, forecast, quality, receipts, reports, series, star, upsert
 from storecast.plans.forecasting import ChainForecast, StoreForecasts
 from storecast.plans.model import StarModel
+from storecast.plans import jobs
+from storecast.session import job_folder
 from storecast.sources.tables import Sources
+from storecast.streaming import jobs as streaming
 
 
 # ---------------------------------------------------------------- models
@@ -385,3 +388,76 @@ def store_sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """42-day boosted-tree forecast with band for every store with enough history."""
     return StoreForecasts(StarModel(spark, data_dir)).forecasts()
+
+
+# ---------------------------------------------------------------- jobs, files and catalog
+def ingest_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract store and store-day sources to CSV and reload the landing tables."""
+    return jobs.ingest_load(spark, data_dir)
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging views and star tables, rows per model."""
+    return jobs.warehouse_build(spark, data_dir)
+
+
+def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest, gate and forecast the chain; the stored forecast table."""
+    return jobs.forecast_job(spark, data_dir)
+
+
+def promo_lift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion lift stored as the one-row promo_effect table."""
+    return jobs.promo_lift_job(spark, data_dir)
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting views published and every published object counted."""
+    return jobs.publish_reports(spark, data_dir)
+
+
+def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five dashboard extracts written as files, rows per extract."""
+    return jobs.dashboard_extracts(spark, data_dir)
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven nightly stages with their outcome."""
+    return jobs.nightly_refresh(spark, data_dir)
+
+
+def raw_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales landing table after two loads, read through a view."""
+    return jobs.raw_reload_twice(spark, data_dir)
+
+
+def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-store report stored as a replaced table."""
+    return jobs.replace_store_summary(spark, data_dir)
+
+
+def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report read through its published view."""
+    return jobs.publish_daily_sales_view(spark, data_dir)
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report written as headered CSV and read back."""
+    return jobs.daily_sales_csv(spark, data_dir)
+
+
+def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the source tables; null for a missing table."""
+    return jobs.source_row_audit(spark, data_dir)
+
+
+def receipts_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-day sales maintained from the receipt stream."""
+    root = job_folder(spark, "receipts_stream", data_dir)
+    return streaming.receipts_stream_rollup(spark, data_dir, root, file_pattern="pos_receipts.parquet")
+
+
+def store_day_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current store-day table maintained from the extract stream."""
+    root = job_folder(spark, "store_day_stream", data_dir)
+    return streaming.store_day_stream_upsert(spark, data_dir, root, file_pattern="store_days.parquet")
