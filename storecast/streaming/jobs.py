@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.operators.receipts import distinct_receipts, rollup_store_days
+from storecast.operators.receipts import RECEIPT_VALUES, distinct_receipts, rollup_store_days
 from storecast.operators.upsert import STORE_DAY_COLUMNS, merge_store_days
 from storecast.schemas import POS_RECEIPTS, STORE_DAYS
 from storecast.sources.catalog import marker
@@ -27,20 +27,21 @@ ROLLUP_COLUMNS = ["store_id", "sale_date", "sales", "customers", "units", "promo
 def merge_receipt_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Count the batch's receipts once and refresh the store-days they touch.
 
-    Receipts already kept (from earlier batches) are matched by receipt_id within
-    the batch's business days; only unseen ones are added. The touched days'
-    store-day rows are recomputed from all their receipts.
+    Receipts already kept (from earlier batches) for the batch's business days
+    are merged with the batch's rows by receipt_id, so a receipt seen again
+    counts once and only fills fields it lacked. The touched days' store-day
+    rows are recomputed from all their receipts.
     """
     seen_path, rollup_path = f"{root}/receipts", f"{root}/store_days"
     done = staged_path(root, batch_id, "store_days")
     if not marker(spark, done):
-        fresh = distinct_receipts(batch).withColumn("sale_date", F.to_date("rung_at")).persist()
+        rows = batch.select("receipt_id", *RECEIPT_VALUES, "uploaded_at").persist()
         # Distinct business days of one batch: bounded by the calendar.
-        days = [r[0] for r in fresh.select("sale_date").distinct().collect()]
+        days = [r[0] for r in rows.select(F.to_date("rung_at")).distinct().collect()]
         seen = read_partitions(spark, seen_path, "sale_date", days)
         if seen is not None:
-            kept = seen.select(*fresh.columns)
-            fresh = kept.unionByName(fresh.join(kept.select("receipt_id"), "receipt_id", "left_anti"))
+            rows = seen.select(*rows.columns).unionByName(rows)
+        fresh = distinct_receipts(rows).withColumn("sale_date", F.to_date("rung_at"))
         write_staged(fresh, staged_path(root, batch_id, "receipts"), "sale_date")
         staged_receipts = spark.read.parquet(staged_path(root, batch_id, "receipts"))
         write_staged(rollup_store_days(staged_receipts), done, "sale_date")
