@@ -12,10 +12,9 @@ none is lost. Only the partitions a batch touches are read and rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from storecast.sources.catalog import marker
-
 
 def staged_path(root: str, batch_id: int, part: str) -> str:
     return f"{root}/_staged/batch={batch_id}/{part}"
@@ -27,9 +26,13 @@ def read_partitions(spark: SparkSession, path: str, column: str, values: list) -
     None when the table has never been written. The filter on the partition
     column prunes the listing to the touched folders.
     """
-    if not marker(spark, path) or not values:
+    if not values:
+        return None
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
         return None
-    return spark.read.parquet(path).filter(f"{column} IN ({', '.join(repr(str(v)) for v in values)})")
+    return table.filter(f"{column} IN ({', '.join(repr(str(v)) for v in values)})")
 
 
 def publish(spark: SparkSession, staged: str, target: str, column: str) -> None:
@@ -44,4 +47,6 @@ def publish(spark: SparkSession, staged: str, target: str, column: str) -> None:
 
 
 def write_staged(df: DataFrame, path: str, column: str) -> None:
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    """Write a batch's result to its own staging folder; the job's success
+    marker at the folder root records that the write completed."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
