@@ -118,6 +118,14 @@ def fit_trees(train: pd.DataFrame, params: dict | None = None) -> boosting.Boost
     return boosting.fit(train[GBM_FEATURES].to_numpy(dtype=float), _target(train["sales"].to_numpy(dtype=float)), **kw)
 
 
+def fit_trees_many(trains: list[pd.DataFrame], params: dict | None = None) -> list[boosting.BoostedTrees]:
+    """One boosted-tree model per training frame, fitted together."""
+    kw = dict(GBM_PARAMS, **(params or {}))
+    xs = [t[GBM_FEATURES].to_numpy(dtype=float) for t in trains]
+    ys = [_target(t["sales"].to_numpy(dtype=float)) for t in trains]
+    return boosting.fit_many(xs, ys, **kw)
+
+
 def predict_sales(model: boosting.BoostedTrees, rows: pd.DataFrame) -> np.ndarray:
     return _from_target(model.predict(rows[GBM_FEATURES].to_numpy(dtype=float)))
 
@@ -162,14 +170,19 @@ def gbm_backtest(
     def fit_predict(pdf: pd.DataFrame, fold_list: list[int]) -> list[pd.DataFrame]:
         pdf = pdf.sort_values("idx")
         begin = int(pdf["n"].iloc[0]) - test_size
-        outs = []
+        splits = []
         for fold in fold_list:
             cutoff = begin + refit_every * fold
             train = pdf[pdf["idx"] < cutoff]
             test = pdf[(pdf["idx"] >= cutoff) & (pdf["idx"] < min(cutoff + refit_every, begin + test_size))]
-            if train.empty or test.empty:
-                continue
-            model = fit_trees(train, params)
+            if not train.empty and not test.empty:
+                splits.append((train, test))
+        if not splits:
+            return []
+        # All folds of the series are fitted together; each equals its own fit.
+        models = fit_trees_many([train for train, _ in splits], params)
+        outs = []
+        for model, (_, test) in zip(models, splits):
             out = pd.DataFrame(
                 {
                     "forecast_date": test["date"].to_numpy(),

@@ -55,72 +55,146 @@ def fit(
     depth: int = 3,
     subsample: float = 0.9,
     seed: int = 0,
-    max_bins: int = 255,
+    max_bins: int = 64,
     min_leaf: int = 1,
 ) -> BoostedTrees:
     """Fit ``n_trees`` trees of depth ``depth`` to ``y``."""
-    x = np.asarray(x, dtype=float)
-    y = np.asarray(y, dtype=float)
-    n, p = x.shape
+    return fit_many([x], [y], n_trees, learning_rate, depth, subsample, seed, max_bins, min_leaf)[0]
+
+
+def _layout(x: np.ndarray, max_bins: int):
+    """Compact histogram layout of one model: feature j owns len(edges[j]) + 1 bins."""
+    p = x.shape[1]
     edges = [_edges(x[:, j], max_bins) for j in range(p)]
-    # Compact histogram layout: feature j owns len(edges[j]) + 1 consecutive bins.
     sizes = np.array([len(e) + 1 for e in edges])
-    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    total = int(sizes.sum())
-    owner = np.repeat(np.arange(p), sizes)
-    split_value = np.full(total, np.inf)
-    for j, e in enumerate(edges):
-        split_value[first[j] : first[j] + len(e)] = e
-    gbin = np.column_stack([np.searchsorted(edges[j], x[:, j], side="right") for j in range(p)]) + first[None, :]
-    rng = np.random.default_rng(seed)
-    base = float(y.mean()) if n else 0.0
-    pred = np.full(n, base)
+    first = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+    bins = np.column_stack([np.searchsorted(edges[j], x[:, j], side="right") for j in range(p)]) + first[None, :]
+    return edges, sizes, first, int(sizes.sum()), bins
+
+
+def fit_many(
+    xs: list[np.ndarray],
+    ys: list[np.ndarray],
+    n_trees: int = 350,
+    learning_rate: float = 0.05,
+    depth: int = 3,
+    subsample: float = 0.9,
+    seed: int = 0,
+    max_bins: int = 64,
+    min_leaf: int = 1,
+) -> list[BoostedTrees]:
+    """Fit one model per (x, y) pair at once; each equals its own ``fit``.
+
+    The models (for example the expanding-window folds of one series) share
+    every array operation: histograms of all models and nodes of a level come
+    from one ``bincount``. Each model keeps its own bins and its own seeded row
+    subsample, so a model's trees do not depend on the others.
+    """
+    xs = [np.asarray(x, dtype=float) for x in xs]
+    ys = [np.asarray(y, dtype=float) for y in ys]
+    k_models = len(xs)
+    p = xs[0].shape[1]
+    ns = np.array([len(y) for y in ys], dtype=np.int64)
+    layouts = [_layout(x, max_bins) for x in xs]
+    width_t = max(lay[3] for lay in layouts)
+    owner = np.full((k_models, width_t), p, dtype=np.int64)
+    before = np.full((k_models, width_t), -1, dtype=np.int64)
+    split_value = np.full((k_models, width_t), np.inf)
+    for k, (edges, sizes, first, total, _) in enumerate(layouts):
+        owner[k, :total] = np.repeat(np.arange(p), sizes)
+        before[k, :total] = first[owner[k, :total]] - 1
+        for j, e in enumerate(edges):
+            split_value[k, first[j] : first[j] + len(e)] = e
+    has_before = before >= 0
+    before_idx = np.maximum(before, 0)
+    row_start = np.concatenate([[0], np.cumsum(ns)[:-1]]).astype(np.int64)
+    x_all = np.vstack(xs)
+    bins_all = np.vstack([lay[4] for lay in layouts])
+    model_of = np.repeat(np.arange(k_models), ns)
+    y_all = np.concatenate(ys)
+    n_all = len(y_all)
+    every = np.arange(n_all)
+    base = np.array([float(y.mean()) if len(y) else 0.0 for y in ys])
+    pred = base[model_of].copy()
+    takes = [max(1, int(round(subsample * n))) if subsample < 1.0 else int(n) for n in ns]
+    rngs = [np.random.default_rng(seed) for _ in range(k_models)]
     n_int = (1 << depth) - 1
-    feat = np.zeros((n_trees, n_int), dtype=np.int64)
-    thr = np.full((n_trees, n_int), np.inf)
-    leaf = np.zeros((n_trees, 1 << depth))
-    take = max(1, int(round(subsample * n))) if subsample < 1.0 else n
-    all_rows = np.arange(n)
+    n_leaf = 1 << depth
+    feat = np.zeros((k_models, n_trees, n_int), dtype=np.int64)
+    thr = np.full((k_models, n_trees, n_int), np.inf)
+    leaf = np.zeros((k_models, n_trees, n_leaf))
     for t in range(n_trees):
-        grad = y - pred
-        rows = np.sort(rng.choice(n, size=take, replace=False)) if take < n else all_rows
-        b_rows = gbin[rows]
+        grad = y_all - pred
+        rows = np.concatenate(
+            [
+                row_start[k]
+                + (np.sort(rngs[k].choice(ns[k], size=takes[k], replace=False)) if takes[k] < ns[k] else np.arange(ns[k]))
+                for k in range(k_models)
+            ]
+        )
+        mk = model_of[rows]
+        b_rows = bins_all[rows]
         g_rows = grad[rows]
         g_rep = np.repeat(g_rows, p)
         m = len(rows)
         node = np.zeros(m, dtype=np.int64)
+        hist_s = hist_c = None
         for level in range(depth):
             width = 1 << level
-            flat = (node[:, None] * total + b_rows).ravel()
-            s = np.bincount(flat, weights=g_rep, minlength=width * total).reshape(width, total)
-            c = np.bincount(flat, minlength=width * total).reshape(width, total)
-            cs, cc = np.cumsum(s, axis=1), np.cumsum(c, axis=1)
+            seg = mk * width + node
+            if level == 0:
+                flat = (seg[:, None] * width_t + b_rows).ravel()
+                size = k_models * width_t
+                s = np.bincount(flat, weights=g_rep, minlength=size).reshape(k_models, 1, width_t)
+                c = np.bincount(flat, minlength=size).reshape(k_models, 1, width_t)
+            else:
+                # Histograms of left children only; a right child is its parent minus its sibling.
+                half = width // 2
+                left = (node & 1) == 0
+                parent = mk[left] * half + (node[left] >> 1)
+                flat = (parent[:, None] * width_t + b_rows[left]).ravel()
+                size = k_models * half * width_t
+                ls = np.bincount(flat, weights=np.repeat(g_rows[left], p), minlength=size).reshape(k_models, half, width_t)
+                lc = np.bincount(flat, minlength=size).reshape(k_models, half, width_t)
+                s = np.empty((k_models, width, width_t))
+                c = np.empty((k_models, width, width_t), dtype=np.int64)
+                s[:, 0::2], s[:, 1::2] = ls, hist_s - ls
+                c[:, 0::2], c[:, 1::2] = lc, hist_c - lc
+            hist_s, hist_c = s, c
+            cs, cc = np.cumsum(s, axis=2), np.cumsum(c, axis=2)
             # Left sums within each feature: subtract the running sum before its first bin.
-            prev_s = np.where(first > 0, cs[:, first - 1], 0.0)
-            prev_c = np.where(first > 0, cc[:, first - 1], 0)
-            sl = cs - prev_s[:, owner]
-            cl = cc - prev_c[:, owner]
-            st = np.bincount(node, weights=g_rows, minlength=width)[:, None]
-            ct = np.bincount(node, minlength=width)[:, None]
+            idx = np.broadcast_to(before_idx[:, None, :], cs.shape)
+            sl = cs - np.where(has_before[:, None, :], np.take_along_axis(cs, idx, axis=2), 0.0)
+            cl = cc - np.where(has_before[:, None, :], np.take_along_axis(cc, idx, axis=2), 0)
+            st = np.bincount(seg, weights=g_rows, minlength=k_models * width).reshape(k_models, width, 1)
+            ct = np.bincount(seg, minlength=k_models * width).reshape(k_models, width, 1)
             sr, cr = st - sl, ct - cl
+            # Split score sl^2/nl + sr^2/nr; the node's own st^2/nt is subtracted
+            # only for the winner. Padding bins and a feature's last bin leave one
+            # side empty, so the count test also rules them out.
+            valid = (cl >= min_leaf) & (cr >= min_leaf)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                score = np.where(valid, sl * sl / cl + sr * sr / cr, -np.inf)
+            best = score.argmax(axis=2)
+            top = np.take_along_axis(score, best[:, :, None], axis=2)[:, :, 0]
             with np.errstate(divide="ignore", invalid="ignore"):
-                gain = sl * sl / cl + sr * sr / cr - st * st / ct
-            gain[(cl < min_leaf) | (cr < min_leaf) | np.isnan(gain)] = -np.inf
-            best = gain.argmax(axis=1)
-            ok = gain[np.arange(width), best] > 1e-12 * (np.abs(st[:, 0]) + 1.0)
+                gain = top - st[:, :, 0] * st[:, :, 0] / ct[:, :, 0]
+            ok = np.isfinite(top) & (gain > 1e-12 * (np.abs(st[:, :, 0]) + 1.0))
             ids = width - 1 + np.arange(width)
-            feat[t, ids] = np.where(ok, owner[best], 0)
-            thr[t, ids] = np.where(ok, split_value[best], np.inf)
-            cut = np.where(ok, best, total)
-            right = b_rows[np.arange(m), feat[t, ids][node]] > cut[node]
+            feat[:, t, ids] = np.where(ok, np.take_along_axis(owner, best, axis=1), 0)
+            thr[:, t, ids] = np.where(ok, np.take_along_axis(split_value, best, axis=1), np.inf)
+            cut = np.where(ok, best, width_t)
+            chosen = feat[mk, t, width - 1 + node]
+            right = b_rows[np.arange(m), chosen] > cut[mk, node]
             node = 2 * node + right
-        sums = np.bincount(node, weights=g_rows, minlength=1 << depth)
-        cnt = np.bincount(node, minlength=1 << depth)
-        leaf[t] = np.where(cnt > 0, sums / np.maximum(cnt, 1), 0.0)
-        # Update every training row through the new tree.
-        nd = np.zeros(n, dtype=np.int64)
+        seg = mk * n_leaf + node
+        sums = np.bincount(seg, weights=g_rows, minlength=k_models * n_leaf).reshape(k_models, n_leaf)
+        cnt = np.bincount(seg, minlength=k_models * n_leaf).reshape(k_models, n_leaf)
+        leaf[:, t] = np.where(cnt > 0, sums / np.maximum(cnt, 1), 0.0)
+        # Update every training row through its model's new tree.
+        nd = np.zeros(n_all, dtype=np.int64)
         for level in range(depth):
-            idx = (1 << level) - 1 + nd
-            nd = 2 * nd + (x[all_rows, feat[t, idx]] >= thr[t, idx])
-        pred += learning_rate * leaf[t, nd]
-    return BoostedTrees(base, learning_rate, depth, feat, thr, leaf)
+            at = (1 << level) - 1 + nd
+            nd = 2 * nd + (x_all[every, feat[model_of, t, at]] >= thr[model_of, t, at])
+        pred += learning_rate * leaf[model_of, t, nd]
+    return [BoostedTrees(float(base[k]), learning_rate, depth, feat[k], thr[k], leaf[k]) for k in range(k_models)]

@@ -117,7 +117,7 @@ class StoreForecasts:
         eligible = self.series.join(lengths.filter(F.col("n_days") >= min_rows).select(*keys), keys, "left_semi")
         feats = features.supervised_features(eligible, keys)
         bt = materialize(
-            backtest.gbm_backtest(feats, keys, self.test_size, 7, params=self.gbm_params)
+            backtest.gbm_backtest(feats, keys, self.test_size, 7, params=self.gbm_params, parallel_folds=False)
         )
         band = bt.groupBy(*keys).agg(F.stddev_pop(F.col("actual_sales") - F.col("predicted_sales")).alias("sigma"))
         cal = series.future_calendar(eligible, keys, self.horizon)

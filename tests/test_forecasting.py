@@ -157,3 +157,19 @@ def test_keyed_run_equals_separate_runs(spark):
         alone = backtest.sarima_backtest(spark.createDataFrame(part, SERIES), KEYS).toPandas()
         mine = keyed[keyed.segment == part.segment.iloc[0]].sort_values("forecast_date")
         assert np.allclose(mine.predicted_sales.to_numpy(), alone.sort_values("forecast_date").predicted_sales.to_numpy())
+
+
+def test_batched_fits_equal_single_fits():
+    from storecast.operators import boosting
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 4))
+    x[:, 1] = rng.integers(0, 7, 300)
+    y = 2 * x[:, 0] + 0.5 * x[:, 1] + rng.normal(0, 0.1, 300)
+    cuts = [200, 230, 260, 290]
+    together = boosting.fit_many([x[:c] for c in cuts], [y[:c] for c in cuts], n_trees=60)
+    for c, model in zip(cuts, together):
+        alone = boosting.fit(x[:c], y[:c], n_trees=60)
+        assert np.array_equal(alone.predict(x[-10:]), model.predict(x[-10:]))
+    holdout = together[0].predict(x[200:])
+    assert np.mean(np.abs(holdout - y[200:])) < 0.5 * np.mean(np.abs(y[200:] - y[:200].mean()))
