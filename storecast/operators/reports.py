@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storecast.functions.calendar import month_start
 from storecast.operators.receipts import RECEIPTS_ROLLUP_BODY
-from storecast.operators.star import STAR_CTES, STG_CTES
+from storecast.operators.star import STAR_CTES, STG_CTES, date_attributes
 
 DAILY_SALES_COLUMNS = [
     "date_day",
@@ -28,14 +28,16 @@ DAILY_SALES_COLUMNS = [
 ]
 
 
-def daily_sales(fct: DataFrame, dim_date_df: DataFrame) -> DataFrame:
+def daily_sales(fct: DataFrame, dim_date_df: DataFrame | None = None) -> DataFrame:
     """Chain-wide totals per date.
 
     ``open_stores`` sums the flag as sent (a flag of 2 adds 2); the mean sales
     per open store divides the takings of rows flagged exactly 1 by that sum and
-    is null when no store was open.
+    is null when no store was open. Calendar columns come from a stored date
+    dimension when given, else from the date itself.
     """
-    per_date = fct.groupBy("date_key").agg(
+    key = "date_key" if dim_date_df is not None else "sale_date"
+    per_date = fct.groupBy(key).agg(
         F.sum("sales").alias("total_sales"),
         F.sum("customers").cast("bigint").alias("total_customers"),
         F.sum("open_flag").cast("bigint").alias("open_stores"),
@@ -45,9 +47,11 @@ def daily_sales(fct: DataFrame, dim_date_df: DataFrame) -> DataFrame:
     per_open = F.try_divide(
         F.col("open_sales").cast("double"), F.nullif(F.col("open_stores"), F.lit(0)).cast("double")
     )
-    return per_date.join(F.broadcast(dim_date_df), "date_key").select(
-        *DAILY_SALES_COLUMNS[:-1], per_open.alias("avg_sales_per_open_store")
-    )
+    if dim_date_df is not None:
+        dated = per_date.join(F.broadcast(dim_date_df), "date_key")
+    else:
+        dated = per_date.select("*", *date_attributes(F.col("sale_date")))
+    return dated.select(*DAILY_SALES_COLUMNS[:-1], per_open.alias("avg_sales_per_open_store"))
 
 
 STORE_SUMMARY_COLUMNS = [

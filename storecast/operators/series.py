@@ -40,24 +40,31 @@ def daily_series(stg: DataFrame, segment: str = CHAIN) -> DataFrame:
     )
 
 
-def daily_series_marts(fct: DataFrame, dim_date_df: DataFrame, dim_store_df: DataFrame, segment: str = CHAIN) -> DataFrame:
-    """Chain-total series from the star schema; promo_rate over the store dimension's rows."""
+def daily_series_marts(
+    fct: DataFrame, dim_date_df: DataFrame | None, dim_store_df: DataFrame, segment: str = CHAIN
+) -> DataFrame:
+    """Chain-total series from the star schema; promo_rate over the store dimension's rows.
+
+    Dates come from a stored date dimension when given, else from the facts'
+    own sale dates (the same set).
+    """
     stores = dim_store_df.agg(F.greatest(F.count(F.lit(1)), F.lit(1)).alias("n_stores"))
-    per_key = fct.groupBy("date_key").agg(
+    key = "date_key" if dim_date_df is not None else "sale_date"
+    per_key = fct.groupBy(key).agg(
         F.sum("sales").cast("double").alias("sales"),
         F.sum("promo").alias("promo_sum"),
         F.sum("open_flag").cast("bigint").alias("open_stores"),
     )
-    return (
-        per_key.join(F.broadcast(dim_date_df.select("date_key", "date_day")), "date_key")
-        .crossJoin(F.broadcast(stores))
-        .select(
-            F.lit(segment).alias("segment"),
-            F.col("date_day").alias("date"),
-            "sales",
-            (F.col("promo_sum") / F.col("n_stores")).alias("promo_rate"),
-            "open_stores",
-        )
+    if dim_date_df is not None:
+        dated = per_key.join(F.broadcast(dim_date_df.select("date_key", "date_day")), "date_key")
+    else:
+        dated = per_key.withColumnRenamed("sale_date", "date_day")
+    return dated.crossJoin(F.broadcast(stores)).select(
+        F.lit(segment).alias("segment"),
+        F.col("date_day").alias("date"),
+        "sales",
+        (F.col("promo_sum") / F.col("n_stores")).alias("promo_rate"),
+        "open_stores",
     )
 
 

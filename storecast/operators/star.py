@@ -22,13 +22,12 @@ def dim_store(stg_store: DataFrame) -> DataFrame:
     return stg_store.select(*DIM_STORE_COLUMNS)
 
 
-def dim_date(store_days: DataFrame) -> DataFrame:
-    """One row per distinct sale date with its calendar attributes."""
-    d = F.col("date_day")
-    days = store_days.select(F.col("sale_date").alias("date_day")).distinct()
-    return days.select(
+def date_attributes(d: F.Column) -> list[F.Column]:
+    """The date dimension's columns for a date column: key, ISO weekday, names,
+    calendar parts, ISO week and weekend flag."""
+    return [
         date_key(d).alias("date_key"),
-        d,
+        d.alias("date_day"),
         iso_weekday(d).alias("day_of_week"),
         F.date_format(d, "EEEE").alias("day_name"),
         F.month(d).alias("month"),
@@ -37,7 +36,13 @@ def dim_date(store_days: DataFrame) -> DataFrame:
         F.quarter(d).alias("quarter"),
         F.weekofyear(d).alias("week_of_year"),
         (F.weekday(d) >= 5).alias("is_weekend"),
-    )
+    ]
+
+
+def dim_date(store_days: DataFrame) -> DataFrame:
+    """One row per distinct sale date with its calendar attributes."""
+    days = store_days.select(F.col("sale_date").alias("date_day")).distinct()
+    return days.select(*date_attributes(F.col("date_day")))
 
 
 def fct_sales(stg_sales: DataFrame) -> DataFrame:
@@ -91,18 +96,19 @@ def fact_store_join(fct: DataFrame, dim_store_df: DataFrame) -> DataFrame:
     )
 
 
-def open_day_panel(fct: DataFrame, dim_date_df: DataFrame) -> DataFrame:
-    """Experiment panel: open store-days (flag exactly 1) with ISO weekday."""
-    return (
-        fct.filter(F.col("open_flag") == 1)
-        .join(F.broadcast(dim_date_df.select("date_key", "day_of_week")), "date_key")
-        .select(
-            "store_key",
-            "day_of_week",
-            F.col("sales").cast("double").alias("sales"),
-            "promo",
-        )
-    )
+def open_day_panel(fct: DataFrame, dim_date_df: DataFrame | None = None) -> DataFrame:
+    """Experiment panel: open store-days (flag exactly 1) with ISO weekday.
+
+    The weekday comes from a stored date dimension when one is given, else it
+    is computed from the sale date (the dimension's attributes are functions of
+    the date), which spares a second scan of the facts.
+    """
+    opened = fct.filter(F.col("open_flag") == 1)
+    if dim_date_df is not None:
+        opened = opened.join(F.broadcast(dim_date_df.select("date_key", "day_of_week")), "date_key")
+    else:
+        opened = opened.withColumn("day_of_week", iso_weekday(F.col("sale_date")))
+    return opened.select("store_key", "day_of_week", F.col("sales").cast("double").alias("sales"), "promo")
 
 
 MODEL_INPUTS = ["store_id", "day_of_week", "sales", "open_flag", "promo"]

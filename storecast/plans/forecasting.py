@@ -31,7 +31,7 @@ class ChainForecast:
     @cached_property
     def series(self) -> DataFrame:
         m = self.model
-        return materialize(series.daily_series_marts(m.fct_sales, m.dim_date, m.dim_store))
+        return materialize(series.daily_series_marts(m.fct_sales, m.joined_dim_date, m.dim_store))
 
     @cached_property
     def features(self) -> DataFrame:

@@ -88,6 +88,10 @@ class Warehouse:
     def fct_sales(self) -> DataFrame:
         return self.spark.table("marts.fct_sales")
 
+    @property
+    def joined_dim_date(self) -> DataFrame:
+        return self.dim_date
+
     @cached_property
     def open_day_panel(self) -> DataFrame:
         return star.open_day_panel(self.fct_sales, self.dim_date)

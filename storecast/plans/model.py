@@ -46,13 +46,17 @@ class StarModel:
     def fct_sales(self) -> DataFrame:
         return star.fct_sales(self.stg_sales)
 
+    # Built lazily, the date dimension is a function of the facts' own dates, so
+    # reports compute its columns from the date instead of scanning twice.
+    joined_dim_date = None
+
     @cached_property
     def open_day_panel(self) -> DataFrame:
-        return star.open_day_panel(self.fct_sales, self.dim_date)
+        return star.open_day_panel(self.fct_sales, self.joined_dim_date)
 
     @cached_property
     def daily_sales(self) -> DataFrame:
-        return reports.daily_sales(self.fct_sales, self.dim_date)
+        return reports.daily_sales(self.fct_sales, self.joined_dim_date)
 
     @cached_property
     def store_summary(self) -> DataFrame:

@@ -224,7 +224,7 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_series_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain-total daily series from the star schema; the forecasts' input."""
     m = StarModel(spark, data_dir)
-    return series.daily_series_marts(m.fct_sales, m.dim_date, m.dim_store).select(*SERIES_COLUMNS)
+    return series.daily_series_marts(m.fct_sales, m.joined_dim_date, m.dim_store).select(*SERIES_COLUMNS)
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
