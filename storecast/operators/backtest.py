@@ -221,7 +221,7 @@ def forecast_metrics(backtests: DataFrame, keys: list[str]) -> DataFrame:
         F.avg(F.abs(F.col("actual_sales") - F.col("predicted_sales"))).alias("mae")
     )
     base = mae.filter(F.col("model") == "seasonal_naive").select(*keys, F.col("mae").alias("baseline_mae"))
-    joined = mae.join(base, keys, "left") if keys else mae.crossJoin(base)
+    joined = mae.join(base, keys, "left")
     improvement = F.when(
         F.col("baseline_mae") != 0, 100.0 * (1.0 - F.col("mae") / F.col("baseline_mae"))
     )
@@ -253,7 +253,7 @@ def forecast_gate(metrics: DataFrame, keys: list[str]) -> DataFrame:
     """Per series: whether the best learned model strictly beats seasonal naive."""
     naive = metrics.filter(F.col("model") == "seasonal_naive").select(*keys, F.col("mae").alias("naive_mae"))
     best = best_model(metrics, keys)
-    joined = best.join(naive, keys, "left") if keys else best.crossJoin(naive)
+    joined = best.join(naive, keys, "left")
     return joined.select(
         *keys,
         "naive_mae",

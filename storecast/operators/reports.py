@@ -106,26 +106,24 @@ def monthly_sales(daily: DataFrame) -> DataFrame:
 def scalar_attach(daily: DataFrame, dim_store_df: DataFrame) -> DataFrame:
     """Whole-table values on every daily row: store count, last day, distance to it.
 
-    The two scalars form a one-row frame that is broadcast; its size is fixed.
+    Both values are scalar subqueries, each one aggregation evaluated once.
     """
-    scalars = dim_store_df.agg(F.count(F.lit(1)).cast("bigint").alias("n_stores")).crossJoin(
-        daily.agg(F.max("date_day").alias("last_day"))
-    )
-    return daily.select("date_day", "total_sales").crossJoin(F.broadcast(scalars)).select(
+    n_stores = dim_store_df.select(F.count(F.lit(1)).cast("bigint")).scalar()
+    last_day = daily.select(F.max("date_day")).scalar()
+    return daily.select(
         "date_day",
         "total_sales",
-        "n_stores",
-        "last_day",
-        F.datediff("last_day", "date_day").cast("int").alias("days_before_last"),
+        n_stores.alias("n_stores"),
+        last_day.alias("last_day"),
+        F.datediff(last_day, F.col("date_day")).cast("int").alias("days_before_last"),
     )
 
 
 def daily_recent(daily: DataFrame, days: int = 120) -> DataFrame:
     """Daily sales on or after the latest date minus ``days`` days, in date order."""
-    latest = daily.agg(F.max("date_day").alias("last_day"))
+    last_day = daily.select(F.max("date_day")).scalar()
     return (
-        daily.crossJoin(F.broadcast(latest))
-        .filter(F.col("date_day") >= F.date_sub(F.col("last_day"), days))
+        daily.filter(F.col("date_day") >= F.date_sub(last_day, days))
         .select("date_day", "total_sales")
         .orderBy("date_day")
     )
@@ -191,15 +189,14 @@ def extended_daily_sales(stg: DataFrame, receipts_rollup: DataFrame) -> DataFram
 
     Receipt days on or before the last extract day are ignored.
     """
-    last = stg.agg(F.max("sale_date").alias("last_day"))
+    last_day = stg.select(F.max("sale_date")).scalar()
     extract = stg.groupBy(F.col("sale_date").alias("date_day")).agg(
         F.sum("sales").cast("decimal(38,2)").alias("total_sales"),
         F.sum("customers").cast("bigint").alias("total_customers"),
         F.sum("open_flag").cast("bigint").alias("open_stores"),
     )
     receipts = (
-        receipts_rollup.crossJoin(F.broadcast(last))
-        .filter(F.col("sale_date") > F.col("last_day"))
+        receipts_rollup.filter(F.col("sale_date") > last_day)
         .groupBy(F.col("sale_date").alias("date_day"))
         .agg(
             F.sum("sales").cast("decimal(38,2)").alias("total_sales"),

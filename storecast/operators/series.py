@@ -25,17 +25,17 @@ def daily_series(stg: DataFrame, segment: str = CHAIN) -> DataFrame:
     promo_rate divides the day's promotion flags by the number of distinct
     stores anywhere in the input (at least 1).
     """
-    stores = stg.agg(F.greatest(F.count_distinct("store_key"), F.lit(1)).alias("n_stores"))
+    n_stores = stg.select(F.greatest(F.count_distinct("store_key"), F.lit(1))).scalar()
     per_day = stg.groupBy(F.col("sale_date").alias("date")).agg(
         F.sum("sales").cast("double").alias("sales"),
         F.sum("promo").alias("promo_sum"),
         F.sum("open_flag").cast("bigint").alias("open_stores"),
     )
-    return per_day.crossJoin(F.broadcast(stores)).select(
+    return per_day.select(
         F.lit(segment).alias("segment"),
         "date",
         "sales",
-        (F.col("promo_sum") / F.col("n_stores")).alias("promo_rate"),
+        (F.col("promo_sum") / n_stores).alias("promo_rate"),
         "open_stores",
     )
 
@@ -48,7 +48,7 @@ def daily_series_marts(
     Dates come from a stored date dimension when given, else from the facts'
     own sale dates (the same set).
     """
-    stores = dim_store_df.agg(F.greatest(F.count(F.lit(1)), F.lit(1)).alias("n_stores"))
+    n_stores = dim_store_df.select(F.greatest(F.count(F.lit(1)), F.lit(1))).scalar()
     key = "date_key" if dim_date_df is not None else "sale_date"
     per_key = fct.groupBy(key).agg(
         F.sum("sales").cast("double").alias("sales"),
@@ -59,11 +59,11 @@ def daily_series_marts(
         dated = per_key.join(F.broadcast(dim_date_df.select("date_key", "date_day")), "date_key")
     else:
         dated = per_key.withColumnRenamed("sale_date", "date_day")
-    return dated.crossJoin(F.broadcast(stores)).select(
+    return dated.select(
         F.lit(segment).alias("segment"),
         F.col("date_day").alias("date"),
         "sales",
-        (F.col("promo_sum") / F.col("n_stores")).alias("promo_rate"),
+        (F.col("promo_sum") / n_stores).alias("promo_rate"),
         "open_stores",
     )
 
