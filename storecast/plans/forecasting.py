@@ -123,3 +123,39 @@ class StoreForecasts:
         cal = series.future_calendar(eligible, keys, self.horizon)
         fut = forecast.forecast_future(feats, cal, band, keys, self.gbm_params)
         return fut.select("store_key", "forecast_date", "predicted_sales", "yhat_lower", "yhat_upper")
+
+    def metrics(self, min_rows: int = 120) -> DataFrame:
+        """Per store: MAE of the three backtests on its last 84 days, and its gate.
+
+        Stores with fewer than ``min_rows`` days are left out, so every model is
+        scored on the same holdout dates.
+        """
+        keys = ["store_key"]
+        lengths = self.series.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n_days"))
+        kept = lengths.filter(F.col("n_days") >= min_rows)
+        eligible = self.series.join(kept.select(*keys), keys, "left_semi")
+        feats = features.supervised_features(eligible, keys)
+        runs = (
+            backtest.seasonal_naive(eligible, keys, self.test_size)
+            .unionByName(backtest.sarima_backtest(eligible, keys, self.test_size, 14))
+            .unionByName(
+                backtest.gbm_backtest(feats, keys, self.test_size, 7, params=self.gbm_params, parallel_folds=False)
+            )
+        )
+        metrics = backtest.forecast_metrics(materialize(runs), keys)
+        wide = metrics.groupBy(*keys).pivot("model", ["seasonal_naive", "sarima", "gbm"]).agg(F.first("mae"))
+        gate = backtest.forecast_gate(metrics, keys)
+        return (
+            kept.join(wide, keys)
+            .join(gate.select(*keys, "best_model", "best_mae", "passed"), keys)
+            .select(
+                "store_key",
+                "n_days",
+                F.col("seasonal_naive").alias("naive_mae"),
+                F.col("sarima").alias("sarima_mae"),
+                F.col("gbm").alias("gbm_mae"),
+                "best_model",
+                "best_mae",
+                "passed",
+            )
+        )

@@ -461,3 +461,13 @@ def store_day_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current store-day table maintained from the extract stream."""
     root = job_folder(spark, "store_day_stream", data_dir)
     return streaming.store_day_stream_upsert(spark, data_dir, root, file_pattern="store_days.parquet")
+
+
+def store_day_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract night: rows landed, late rows, restatements and their reach."""
+    return upsert.late_arrivals(Sources(spark, data_dir).store_days)
+
+
+def store_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-store MAE of the three backtests and whether a learned model beats naive."""
+    return StoreForecasts(StarModel(spark, data_dir)).metrics()

@@ -57,6 +57,7 @@ SQL = {
     "raw_reload": (q.raw_reload, "SELECT * FROM store_days"),
     "receipts_stream_rollup": (q.receipts_stream_rollup, receipts.RECEIPTS_DAILY_ROLLUP_SQL),
     "store_day_stream_upsert": (q.store_day_stream_upsert, upsert.STORE_DAY_UPSERT_SQL),
+    "store_day_late_arrivals": (q.store_day_late_arrivals, upsert.LATE_ARRIVALS_SQL),
 }
 ORDERED = {"monthly_sales", "daily_recent", "top_stores"}
 TABLES = ["store_master", "store_days", "pos_receipts", "public_holidays"]
