@@ -1,9 +1,13 @@
 """The 20 data checks on the staging and star tables.
 
 Each check selects offending values; a check passes when there are none.
-Null counts take one aggregation per table. Uniqueness and accepted values
-group by the checked column, and relationships are anti joins, so no check
-pulls rows to the driver.
+Every table is read once: one aggregation counts its rows per (column, value)
+over all the columns it is checked on (null included as a value). Null counts,
+repeated values, values outside an allowed set and child keys without a parent
+are all read off these profiles. Low-cardinality columns (flags, codes, store
+and date keys) collapse in the map-side partial aggregation; a key that must be
+unique costs one shuffle of its distinct values, which uniqueness needs anyway.
+No check pulls rows to the driver.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storecast.session import materialize
+
 ASSORTMENT_NAMES = ["basic", "extra", "extended", "unknown"]
 
 NOT_NULL_USES = [
@@ -45,114 +51,151 @@ RELATIONSHIP_USES = [
 ]
 
 
-class CheckFailed(RuntimeError):
-    """Raised when a data check finds offending rows."""
+def _columns(pairs: list[tuple[str, str]]) -> dict[str, list[str]]:
+    """Per table, the columns of ``pairs`` in first-seen order."""
+    cols: dict[str, list[str]] = {}
+    for table, col in pairs:
+        cols.setdefault(table, [])
+        if col not in cols[table]:
+            cols[table].append(col)
+    return cols
+
+
+NOT_NULL_COLUMNS = [(t, c) for t, c in NOT_NULL_USES]
+UNIQUE_COLUMNS = [(t, c) for t, c in UNIQUE_USES]
+ACCEPTED_COLUMNS = [(t, c) for t, c, _ in ACCEPTED_USES]
+RELATIONSHIP_COLUMNS = [(t, c) for t, c, _, _ in RELATIONSHIP_USES] + [(p, f) for _, _, p, f in RELATIONSHIP_USES]
+ALL_COLUMNS = NOT_NULL_COLUMNS + UNIQUE_COLUMNS + ACCEPTED_COLUMNS + RELATIONSHIP_COLUMNS
+
+
+def column_profile(df: DataFrame, table: str, columns: list[str], null_only: set) -> DataFrame:
+    """Rows per (column, value) of ``df`` over ``columns``; null is a value.
+
+    Columns in ``null_only`` are profiled as null or present, so their values
+    never cross the shuffle.
+    """
+    entries = []
+    for c in columns:
+        value = F.col(c).cast("string")
+        if (table, c) in null_only:
+            value = F.when(F.col(c).isNotNull(), F.lit("present"))
+        entries.append(F.struct(F.lit(c).alias("column_name"), value.alias("value")))
+    return (
+        df.select(F.explode(F.array(*entries)).alias("e"))
+        .groupBy(F.col("e.column_name").alias("column_name"), F.col("e.value").alias("value"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        .withColumn("table_name", F.lit(table))
+    )
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def profiles(tables: dict[str, DataFrame], pairs: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Profiles of the (table, column) ``pairs``, one aggregation per table.
+
+    Columns read only for null counts are profiled as null or present.
+    """
+    pairs = pairs if pairs is not None else ALL_COLUMNS
+    valued = set(pairs) - set(NOT_NULL_COLUMNS) | (set(pairs) & set(UNIQUE_COLUMNS + ACCEPTED_COLUMNS + RELATIONSHIP_COLUMNS))
+    null_only = set(pairs) - valued
+    frames = [column_profile(tables[t], t, cols, null_only) for t, cols in _columns(pairs).items()]
+    whole = reduce(lambda a, b: a.unionByName(b), frames)
+    # Keep what a check can use: null counts, every value of a coded column or a
+    # key column (bounded by the codes, stores and days), and only repeated
+    # values of a column that must be unique. The profile stays small whatever
+    # the fact table's size.
+    kept_whole = [(t, c) for t, c in set(pairs) & set(ACCEPTED_COLUMNS + RELATIONSHIP_COLUMNS)]
+    keep = F.col("value").isNull() | (F.col("rows") > 1)
+    for t, c in kept_whole:
+        keep = keep | ((F.col("table_name") == t) & (F.col("column_name") == c))
+    return whole.filter(keep)
+
+
+def _uses(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
+
+
+class CheckFailed(RuntimeError):
+    """Raised when a data check finds offending rows."""
 
 
-def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+def check_not_null(tables: dict[str, DataFrame], prof: DataFrame | None = None) -> DataFrame:
     """One row per use: the number of null rows and whether it is zero."""
-    frames = []
-    for table in dict.fromkeys(t for t, _ in NOT_NULL_USES):
-        cols = [c for t, c in NOT_NULL_USES if t == table]
-        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols])
-        long = counts.unpivot([], cols, "column_name", "null_rows")
-        frames.append(long.select(F.lit(table).alias("table_name"), "column_name", "null_rows"))
-    return _union(frames).withColumn("passed", F.col("null_rows") == 0)
+    prof = prof if prof is not None else profiles(tables, NOT_NULL_COLUMNS)
+    spark = prof.sparkSession
+    uses = _uses(spark, NOT_NULL_USES, "table_name string, column_name string")
+    nulls = prof.filter(F.col("value").isNull()).select("table_name", "column_name", F.col("rows").alias("null_rows"))
+    return (
+        uses.join(nulls, ["table_name", "column_name"], "left")
+        .select("table_name", "column_name", F.coalesce("null_rows", F.lit(0).cast("bigint")).alias("null_rows"))
+        .withColumn("passed", F.col("null_rows") == 0)
+    )
 
 
-def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
+def check_unique(tables: dict[str, DataFrame], prof: DataFrame | None = None) -> DataFrame:
     """One row per non-null value occurring more than once in a unique column."""
-    frames = []
-    for table, col in UNIQUE_USES:
-        dup = (
-            tables[table]
-            .filter(F.col(col).isNotNull())
-            .groupBy(col)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-            .filter(F.col("occurrences") > 1)
-        )
-        frames.append(
-            dup.select(
-                F.lit(table).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.col(col).cast("string").alias("value"),
-                "occurrences",
-            )
-        )
-    return _union(frames)
+    prof = prof if prof is not None else profiles(tables, UNIQUE_COLUMNS)
+    uses = _uses(prof.sparkSession, UNIQUE_USES, "table_name string, column_name string")
+    return (
+        prof.filter(F.col("value").isNotNull() & (F.col("rows") > 1))
+        .join(F.broadcast(uses), ["table_name", "column_name"])
+        .select("table_name", "column_name", "value", F.col("rows").alias("occurrences"))
+    )
 
 
-def check_accepted_values(tables: dict[str, DataFrame]) -> DataFrame:
+def check_accepted_values(tables: dict[str, DataFrame], prof: DataFrame | None = None) -> DataFrame:
     """One row per distinct non-null value outside a column's allowed set."""
-    frames = []
-    for table, col, allowed in ACCEPTED_USES:
-        bad = (
-            tables[table]
-            .filter(F.col(col).isNotNull() & ~F.col(col).isin(allowed))
-            .groupBy(col)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        )
-        frames.append(
-            bad.select(
-                F.lit(table).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.col(col).cast("string").alias("value"),
-                "rows",
-            )
-        )
-    return _union(frames)
+    prof = prof if prof is not None else profiles(tables, ACCEPTED_COLUMNS)
+    allowed = _uses(
+        prof.sparkSession,
+        [(t, c, str(v)) for t, c, values in ACCEPTED_USES for v in values],
+        "table_name string, column_name string, value string",
+    )
+    checked = _uses(prof.sparkSession, [(t, c) for t, c, _ in ACCEPTED_USES], "table_name string, column_name string")
+    return (
+        prof.filter(F.col("value").isNotNull())
+        .join(F.broadcast(checked), ["table_name", "column_name"])
+        .join(F.broadcast(allowed), ["table_name", "column_name", "value"], "left_anti")
+        .select("table_name", "column_name", "value", "rows")
+    )
 
 
-def check_relationships(tables: dict[str, DataFrame]) -> DataFrame:
+def check_relationships(tables: dict[str, DataFrame], prof: DataFrame | None = None) -> DataFrame:
     """One row per distinct non-null child key without a parent row."""
+    prof = prof if prof is not None else profiles(tables, RELATIONSHIP_COLUMNS)
     frames = []
     for child, col, parent, field in RELATIONSHIP_USES:
-        parents = tables[parent].select(F.col(field).alias(col)).distinct()
-        orphans = (
-            tables[child]
-            .select(col)
-            .filter(F.col(col).isNotNull())
-            .join(parents, col, "left_anti")
-            .groupBy(col)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        )
-        frames.append(
-            orphans.select(
-                F.lit(child).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.col(col).cast("string").alias("value"),
-                "rows",
-            )
-        )
-    return _union(frames)
+        keys = prof.filter((F.col("table_name") == child) & (F.col("column_name") == col) & F.col("value").isNotNull())
+        parents = prof.filter(
+            (F.col("table_name") == parent) & (F.col("column_name") == field) & F.col("value").isNotNull()
+        ).select("value")
+        frames.append(keys.join(parents, "value", "left_anti").select("table_name", "column_name", "value", "rows"))
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def quality_suite(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """All 20 checks: one row per (table, column, check) with failures and verdict."""
-    nn = check_not_null(tables).select(
+    """All 20 checks: one row per (table, column, check) with failures and verdict.
+
+    The profiles are computed once (one pass per table) and stored in the
+    checkpoint folder; all 20 checks read that small result.
+    """
+    prof = materialize(profiles(tables))
+    nn = check_not_null(tables, prof).select(
         "table_name", "column_name", F.lit("not_null").alias("check_name"), F.col("null_rows").alias("failures")
     )
-    uq = (
-        check_unique(tables)
-        .groupBy("table_name", "column_name")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-        .withColumn("check_name", F.lit("unique"))
-    )
-    av = (
-        check_accepted_values(tables)
-        .groupBy("table_name", "column_name")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-        .withColumn("check_name", F.lit("accepted_values"))
-    )
-    rel = (
-        check_relationships(tables)
-        .groupBy("table_name", "column_name")
-        .agg(F.sum("rows").cast("bigint").alias("failures"))
-        .withColumn("check_name", F.lit("relationships"))
+    found = (
+        check_unique(tables, prof)
+        .select("table_name", "column_name", F.lit("unique").alias("check_name"), F.lit(1).cast("bigint").alias("n"))
+        .unionByName(
+            check_accepted_values(tables, prof).select(
+                "table_name", "column_name", F.lit("accepted_values").alias("check_name"), F.lit(1).cast("bigint").alias("n")
+            )
+        )
+        .unionByName(
+            check_relationships(tables, prof).select(
+                "table_name", "column_name", F.lit("relationships").alias("check_name"), F.col("rows").alias("n")
+            )
+        )
+        .groupBy("table_name", "column_name", "check_name")
+        .agg(F.sum("n").cast("bigint").alias("failures"))
     )
     spec = spark.createDataFrame(
         [(t, c, "unique") for t, c in UNIQUE_USES]
@@ -160,7 +203,6 @@ def quality_suite(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
         + [(t, c, "relationships") for t, c, _, _ in RELATIONSHIP_USES],
         "table_name string, column_name string, check_name string",
     )
-    found = uq.unionByName(av).unionByName(rel)
     grouped = spec.join(found, ["table_name", "column_name", "check_name"], "left").select(
         "table_name", "column_name", "check_name", F.coalesce(F.col("failures"), F.lit(0).cast("bigint")).alias("failures")
     )
