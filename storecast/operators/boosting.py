@@ -105,8 +105,13 @@ def fit_many(
         before[k, :total] = first[owner[k, :total]] - 1
         for j, e in enumerate(edges):
             split_value[k, first[j] : first[j] + len(e)] = e
-    has_before = before >= 0
-    before_idx = np.maximum(before, 0)
+    # Per tree level: flat positions, in the zero-padded running sums, of the
+    # sum just before each bin's feature.
+    starts = []
+    for level in range(depth):
+        width = 1 << level
+        block = (np.arange(k_models)[:, None, None] * width + np.arange(width)[None, :, None]) * (width_t + 1)
+        starts.append(block + (before + 1)[:, None, :])
     row_start = np.concatenate([[0], np.cumsum(ns)[:-1]]).astype(np.int64)
     x_all = np.vstack(xs)
     bins_all = np.vstack([lay[4] for lay in layouts])
@@ -161,11 +166,16 @@ def fit_many(
                 s[:, 0::2], s[:, 1::2] = ls, hist_s - ls
                 c[:, 0::2], c[:, 1::2] = lc, hist_c - lc
             hist_s, hist_c = s, c
-            cs, cc = np.cumsum(s, axis=2), np.cumsum(c, axis=2)
-            # Left sums within each feature: subtract the running sum before its first bin.
-            idx = np.broadcast_to(before_idx[:, None, :], cs.shape)
-            sl = cs - np.where(has_before[:, None, :], np.take_along_axis(cs, idx, axis=2), 0.0)
-            cl = cc - np.where(has_before[:, None, :], np.take_along_axis(cc, idx, axis=2), 0)
+            # Left sums within each feature: the running sum minus the running
+            # sum just before the feature's first bin (a leading zero column
+            # stands in for "no bin before").
+            cs = np.zeros((k_models, width, width_t + 1))
+            cc = np.zeros((k_models, width, width_t + 1))
+            np.cumsum(s, axis=2, out=cs[:, :, 1:])
+            np.cumsum(c, axis=2, out=cc[:, :, 1:])
+            gather = starts[level]
+            sl = cs[:, :, 1:] - cs.ravel()[gather]
+            cl = cc[:, :, 1:] - cc.ravel()[gather]
             st = np.bincount(seg, weights=g_rows, minlength=k_models * width).reshape(k_models, width, 1)
             ct = np.bincount(seg, minlength=k_models * width).reshape(k_models, width, 1)
             sr, cr = st - sl, ct - cl
@@ -191,10 +201,18 @@ def fit_many(
         sums = np.bincount(seg, weights=g_rows, minlength=k_models * n_leaf).reshape(k_models, n_leaf)
         cnt = np.bincount(seg, minlength=k_models * n_leaf).reshape(k_models, n_leaf)
         leaf[:, t] = np.where(cnt > 0, sums / np.maximum(cnt, 1), 0.0)
-        # Update every training row through its model's new tree.
-        nd = np.zeros(n_all, dtype=np.int64)
-        for level in range(depth):
-            at = (1 << level) - 1 + nd
-            nd = 2 * nd + (x_all[every, feat[model_of, t, at]] >= thr[model_of, t, at])
-        pred += learning_rate * leaf[model_of, t, nd]
+        # Update the training rows: sampled rows already sit in their leaf; the
+        # others are routed through the new tree (x >= threshold is the same
+        # test as bin > cut).
+        pred[rows] += learning_rate * leaf[mk, t, node]
+        if len(rows) < n_all:
+            sampled = np.zeros(n_all, dtype=bool)
+            sampled[rows] = True
+            rest = every[~sampled]
+            rm = model_of[rest]
+            nd = np.zeros(len(rest), dtype=np.int64)
+            for level in range(depth):
+                at = (1 << level) - 1 + nd
+                nd = 2 * nd + (x_all[rest, feat[rm, t, at]] >= thr[rm, t, at])
+            pred[rest] += learning_rate * leaf[rm, t, nd]
     return [BoostedTrees(float(base[k]), learning_rate, depth, feat[k], thr[k], leaf[k]) for k in range(k_models)]
