@@ -116,12 +116,8 @@ class StoreForecasts:
         lengths = self.series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_days"))
         eligible = self.series.join(lengths.filter(F.col("n_days") >= min_rows).select(*keys), keys, "left_semi")
         feats = features.supervised_features(eligible, keys)
-        bt = materialize(
-            backtest.gbm_backtest(feats, keys, self.test_size, 7, params=self.gbm_params, parallel_folds=False)
-        )
-        band = bt.groupBy(*keys).agg(F.stddev_pop(F.col("actual_sales") - F.col("predicted_sales")).alias("sigma"))
         cal = series.future_calendar(eligible, keys, self.horizon)
-        fut = forecast.forecast_future(feats, cal, band, keys, self.gbm_params)
+        fut = forecast.backtest_and_forecast(feats, cal, keys, self.test_size, 7, self.gbm_params)
         return fut.select("store_key", "forecast_date", "predicted_sales", "yhat_lower", "yhat_upper")
 
     def metrics(self, min_rows: int = 120) -> DataFrame:
