@@ -93,16 +93,3 @@ def renamed(schema: T.StructType, mapping: dict[str, str]) -> T.StructType:
 
 
 SALES_FILE = renamed(STORE_DAYS, SALES_FILE_HEADERS)
-
-FORECAST = T.StructType(
-    [
-        T.StructField("forecast_date", T.DateType()),
-        T.StructField("segment", T.StringType()),
-        T.StructField("model", T.StringType()),
-        T.StructField("actual_sales", T.DoubleType()),
-        T.StructField("predicted_sales", T.DoubleType()),
-        T.StructField("yhat_lower", T.DoubleType()),
-        T.StructField("yhat_upper", T.DoubleType()),
-        T.StructField("is_future", T.BooleanType()),
-    ]
-)

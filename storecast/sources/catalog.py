@@ -7,11 +7,8 @@ tables are replaced with their schema. Namespaces are created when absent.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
@@ -97,10 +94,6 @@ def row_count_audit(spark: SparkSession, loaders: dict[str, object], name_column
     return spark.createDataFrame(rows, f"{name_column} string, rows bigint")
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def marker(spark: SparkSession, path: str) -> bool:
     """Whether a completed Spark write left its success marker at ``path``."""
     try:
@@ -108,7 +101,3 @@ def marker(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def with_literal(df: DataFrame, **cols) -> DataFrame:
-    return df.select(*[F.lit(v).alias(k) for k, v in cols.items()], *df.columns)

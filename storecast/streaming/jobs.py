@@ -20,9 +20,6 @@ from storecast.schemas import POS_RECEIPTS, STORE_DAYS
 from storecast.sources.catalog import marker
 from storecast.streaming.commit import publish, read_partitions, staged_path, write_staged
 
-ROLLUP_COLUMNS = ["store_id", "sale_date", "sales", "customers", "units", "promo", "open_flag"]
-
-
 # ---------------------------------------------------------------- receipts
 def merge_receipt_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Count the batch's receipts once and refresh the store-days they touch.
