@@ -72,9 +72,13 @@ def job_folder(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder for one job's state, keyed by the inputs it was run on.
 
     Different inputs get different folders, so a rerun on the same input resumes
-    from its own progress and never mixes with another input's state.
+    from its own progress and never mixes with another input's state. The
+    package version is part of the key, so state written in an older layout is
+    never resumed by newer code.
     """
-    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12] if parts else "default"
+    from storecast import __version__
+
+    key = hashlib.sha1("|".join((__version__, *parts)).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "storecast", job, key)
 
 
