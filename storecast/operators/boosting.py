@@ -142,6 +142,7 @@ def fit_many(
         g_rows = grad[rows]
         g_rep = np.repeat(g_rows, p)
         m = len(rows)
+        row_base = np.arange(m) * p
         node = np.zeros(m, dtype=np.int64)
         hist_s = hist_c = None
         for level in range(depth):
@@ -194,8 +195,11 @@ def fit_many(
             feat[:, t, ids] = np.where(ok, np.take_along_axis(owner, best, axis=1), 0)
             thr[:, t, ids] = np.where(ok, np.take_along_axis(split_value, best, axis=1), np.inf)
             cut = np.where(ok, best, width_t)
-            chosen = feat[mk, t, width - 1 + node]
-            right = b_rows[np.arange(m), chosen] > cut[mk, node]
+            # Route the sampled rows: one flat gather for the split of each
+            # row's (model, node) and one for the row's bin in that feature.
+            seg_split = mk * width + node
+            split_feat = feat[:, t, ids].ravel()[seg_split]
+            right = b_rows.ravel()[row_base + split_feat] > cut.ravel()[seg_split]
             node = 2 * node + right
         seg = mk * n_leaf + node
         sums = np.bincount(seg, weights=g_rows, minlength=k_models * n_leaf).reshape(k_models, n_leaf)
