@@ -68,6 +68,28 @@ def seasonal_naive(series: DataFrame, keys: list[str], test_size: int = 84, seas
     )
 
 
+def seasonal_naive_summary(series: DataFrame, keys: list[str], test_size: int = 84, season: int = 7) -> DataFrame:
+    """Per series: its length, first holdout date and seasonal-naive MAE.
+
+    One window pass per series; holdout start and MAE are null when the series
+    has ``test_size + season`` rows or fewer.
+    """
+    w = Window.partitionBy(*keys).orderBy("date")
+    ranked = series.select(
+        *keys,
+        "date",
+        F.abs(F.col("sales") - F.lag("sales", season).over(w)).alias("abs_error"),
+        F.row_number().over(w).alias("pos"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("n"),
+    )
+    held = (F.col("n") > test_size + season) & (F.col("pos") > F.col("n") - test_size)
+    return ranked.groupBy(*keys).agg(
+        F.max("n").cast("bigint").alias("n_days"),
+        F.min(F.when(held, F.col("date"))).alias("holdout_start"),
+        F.avg(F.when(held, F.col("abs_error"))).alias("mae"),
+    )
+
+
 def sarima_backtest(
     series: DataFrame, keys: list[str], test_size: int = 84, refit_every: int = 14, min_rows: int = 0
 ) -> DataFrame:

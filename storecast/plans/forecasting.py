@@ -97,14 +97,9 @@ class StoreForecasts:
 
     def seasonal_naive_summary(self) -> DataFrame:
         """Per store: series length, first holdout date and seasonal-naive MAE."""
-        keys = ["store_key"]
-        rows = backtest.seasonal_naive(self.series, keys, self.test_size)
-        per_store = rows.groupBy(*keys).agg(
-            F.min("forecast_date").alias("holdout_start"),
-            F.avg(F.abs(F.col("actual_sales") - F.col("predicted_sales"))).alias("mae"),
+        return backtest.seasonal_naive_summary(self.series, ["store_key"], self.test_size).select(
+            "store_key", "n_days", "holdout_start", "mae"
         )
-        lengths = self.series.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n_days"))
-        return lengths.join(per_store, keys, "left").select("store_key", "n_days", "holdout_start", "mae")
 
     def sarima(self, min_rows: int = 120) -> DataFrame:
         return backtest.sarima_backtest(self.series, ["store_key"], self.test_size, 14, min_rows=min_rows).select(
