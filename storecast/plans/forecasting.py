@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.operators import backtest, features, forecast, series
@@ -95,6 +95,15 @@ class StoreForecasts:
     def series(self) -> DataFrame:
         return series.store_daily_series(self.model.stg_sales)
 
+    def long_series(self, min_rows: int) -> DataFrame:
+        """Series of stores with at least ``min_rows`` days, with their length.
+
+        The length is a window count over the store's partition, which the
+        feature windows that follow reuse, so the series is built once.
+        """
+        n = F.count(F.lit(1)).over(Window.partitionBy("store_key"))
+        return self.series.withColumn("n_days", n.cast("bigint")).filter(F.col("n_days") >= min_rows)
+
     def seasonal_naive_summary(self) -> DataFrame:
         """Per store: series length, first holdout date and seasonal-naive MAE."""
         return backtest.seasonal_naive_summary(self.series, ["store_key"], self.test_size).select(
@@ -108,8 +117,7 @@ class StoreForecasts:
 
     def forecasts(self, min_rows: int = 113) -> DataFrame:
         keys = ["store_key"]
-        lengths = self.series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_days"))
-        eligible = self.series.join(lengths.filter(F.col("n_days") >= min_rows).select(*keys), keys, "left_semi")
+        eligible = self.long_series(min_rows)
         feats = features.supervised_features(eligible, keys)
         cal = series.future_calendar(eligible, keys, self.horizon)
         fut = forecast.backtest_and_forecast(feats, cal, keys, self.test_size, 7, self.gbm_params)
@@ -122,9 +130,8 @@ class StoreForecasts:
         scored on the same holdout dates.
         """
         keys = ["store_key"]
-        lengths = self.series.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n_days"))
-        kept = lengths.filter(F.col("n_days") >= min_rows)
-        eligible = self.series.join(kept.select(*keys), keys, "left_semi")
+        eligible = self.long_series(min_rows)
+        kept = eligible.groupBy(*keys).agg(F.max("n_days").alias("n_days"))
         feats = features.supervised_features(eligible, keys)
         runs = (
             backtest.seasonal_naive(eligible, keys, self.test_size)
