@@ -164,11 +164,11 @@ def store_day_grid(stores: DataFrame, stg: DataFrame) -> DataFrame:
     store-day becomes one closed zero row (``filled`` true). Rows of stores that
     ``stores`` lacks pass through too.
     """
-    first_day = stg.select(F.min("sale_date")).scalar()
-    last_day = stg.select(F.max("sale_date")).scalar()
+    # The extract span as one scalar subquery: a single pass for both ends.
+    span = stg.select(F.struct(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))).scalar()
     grid = stores.select(
         F.col("store_id").cast("bigint").alias("store_key"),
-        F.explode(F.sequence(first_day, last_day)).alias("sale_date"),
+        F.explode(F.sequence(span.getField("lo"), span.getField("hi"))).alias("sale_date"),
     )
     missing = grid.join(stg.select("store_key", "sale_date"), ["store_key", "sale_date"], "left_anti")
     filler = missing.select(
