@@ -98,11 +98,12 @@ def spread_by(df, *cols, tasks_per_core: int = 4):
 
     Model fitting per group costs far more than its input's bytes suggest, so
     the partition count is pinned to a few tasks per core instead of being
-    coalesced by size; several tasks per core even out groups of unequal cost.
+    coalesced by size or taken from the shuffle setting (many near-empty
+    tasks each pay the Python worker start-up); several tasks per core even out
+    groups of unequal cost.
     A grouped operator on the same columns reuses this partitioning without
     another shuffle.
     """
     spark = df.sparkSession
     cores = max(spark.sparkContext.defaultParallelism, 1)
-    n = max(cores * tasks_per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, *cols)
+    return df.repartition(cores * tasks_per_core, *cols)
