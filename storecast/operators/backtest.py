@@ -179,7 +179,8 @@ def gbm_backtest(
     (series, fold) is its own task: a row is copied once to every fold that
     trains on it or predicts it, at most ceil(test_size / refit_every) copies,
     which spreads one long series over many cores. Without it each series is
-    one task that fits its folds in turn, the better layout for many series.
+    one task that fits all its folds in one batched call (each fit equal to
+    its own), the better layout for many series.
     """
     folds = -(-test_size // refit_every)
     schema = backtest_schema(features, keys)
