@@ -53,3 +53,16 @@ def test_reload_replaces_rows_and_keeps_views(spark, sf0001):
     rows = catalog.raw_reload(spark, days, table)
     assert rows == days.count()
     assert spark.table(f"{table}_view").count() == days.count()
+
+
+def test_model_stages_are_sized_by_cores(spark):
+    from storecast.session import spread_by
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        df = spark.range(50).withColumnRenamed("id", "k")
+        parts = spread_by(df, "k").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts == spark.sparkContext.defaultParallelism * 4
