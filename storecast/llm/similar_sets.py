@@ -6,8 +6,8 @@ equal sets count as one from the start. Then:
 * Small sets list their large subsets. Linked sets have their intersection in both
   lists, so they meet there, and the sizes alone say whether they are linked.
 * Large sets have too many subsets. They enter inverted lists under their rarest
-  n-grams, as many as it takes for linked sets to share one, and the pairs that
-  meet are compared in full.
+  n-grams, as many as it takes for linked sets to share a certain number of them, and
+  the pairs that do are compared in full.
 
 The boundary between the two is where the estimated cost over all documents is
 least. Only components are asked for, so a group of n near copies is never turned
@@ -24,7 +24,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.llm import bloom
@@ -38,6 +38,8 @@ LARGEST_SMALL = 48
 #: Cost of comparing one n-gram of a large set, in rows written to a list.
 COMPARE = 0.2
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Blocks of the filter of n-grams that stand in several lists: 8 MB.
+LIST_BLOCKS = 1 << 18
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -64,6 +66,20 @@ def removable(size: int, percent: int) -> int:
     return size * (100 - percent) // 100
 
 
+def meetings(size: int) -> int:
+    """In how many lists a large set must meet another to be compared with it.
+
+    It enters as many more lists than the one member that it may lack asks for, so
+    sets that are linked do meet that often, while a shared passage is not enough.
+    """
+    return 2 + size // 25
+
+
+def meetings_of(size: Column) -> Column:
+    """``meetings`` of a column of set sizes."""
+    return 2 + F.floor(size / 25)
+
+
 def subset_keys(grams: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Hash and size of every subset that could be the set's intersection with a linked one."""
     with np.errstate(over="ignore"):
@@ -82,29 +98,45 @@ def boundary(sizes: np.ndarray, percent: int) -> int:
     """
     numbers = np.arange(len(sizes))
     subsets = np.array([sum(comb(n, k) for k in range(removable(n, percent) + 1)) for n in numbers], float)
-    lists = np.array([removable(n, percent) + 1 + COMPARE * n for n in numbers])
+    lists = np.array([removable(n, percent) + meetings(n) + COMPARE * n for n in numbers])
     costs = [
         (sizes * subsets)[: b + 1].sum() + (sizes * lists)[-(-(b + 1) * percent // 100) :].sum() for b in numbers
     ]
     return int(np.argmin(costs))
 
 
-def _frequencies(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often n-grams of each slot occur, over all documents, and how many sets have each small size."""
+def _survey(docs: DataFrame, width: int) -> DataFrame:
+    """One look at all texts: each document's set size and digest, and counts of all n-grams.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Counts come as one row for each block of slots and task, under the block's
+    number; the last block has how many sets there are of each small size.
+    """
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, sizes = np.zeros(SLOTS, np.int64), np.zeros(LARGEST_SMALL + 1, np.int64)
+        names = ["doc_id", "n", "digest", "block"]
         for batch in batches:
-            for text in batch.column(0):
+            numbers, digests = [], []
+            for text in batch.column(1):
                 grams = shingles(text.as_py(), width)
                 np.add.at(slots, (grams & np.uint64(SLOTS - 1)).astype(np.int64), 1)
                 if len(grams) <= LARGEST_SMALL:
                     sizes[len(grams)] += 1
-        parts = [*np.split(slots, BLOCKS), sizes]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(parts)), pa.int32()), pa.array([p.astype("<i8").tobytes() for p in parts], pa.binary())],
-            ["block", "counts"],
-        )
+                numbers.append(len(grams))
+                digests.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(numbers, pa.int64()), pa.array(digests, pa.binary()), pa.nulls(len(numbers), pa.int32())],
+                names,
+            )
+        parts = [p.astype("<i8").tobytes() for p in (*np.split(slots, BLOCKS), sizes)]
+        none = pa.nulls(len(parts), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(parts, pa.binary()), pa.array(range(len(parts)), pa.int32())], names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(look, "doc_id long, n long, digest binary, block int")
+
+
+def _frequencies(survey: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of all tasks added up: by slot, and by small set size."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -113,21 +145,19 @@ def _frequencies(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
                 total[block] = total.get(block, 0) + np.frombuffer(counts, "<i8")
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())],
-            ["block", "counts"],
+            ["block", "digest"],
         )
 
-    kind = "block int, counts binary"
-    # Each block is added up in one task, which reads a few kilobytes for every task of the count.
-    rows = docs.select("text").mapInArrow(count, kind).repartition(16, "block").mapInArrow(add, kind).collect()
-    parts = {r["block"]: np.frombuffer(r["counts"], "<i8") for r in rows}
+    # Each block is added up in one task, which reads a few kilobytes for every task of the survey.
+    counts = survey.where("block IS NOT NULL").select("block", "digest").repartition(16, "block")
+    parts = {r["block"]: np.frombuffer(r["digest"], "<i8") for r in counts.mapInArrow(add, "block int, digest binary").collect()}
     if not parts:
         return np.zeros(SLOTS, np.int64), np.zeros(LARGEST_SMALL + 1, np.int64)
     return np.concatenate([parts[i] for i in range(BLOCKS)]), parts[BLOCKS]
 
 
-def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document its set's size and digest, its subsets if small, its rarest n-grams if large."""
-    slots, sizes = _frequencies(docs, width)
+def _signatures(docs: DataFrame, slots: np.ndarray, sizes: np.ndarray, width: int, percent: int) -> DataFrame:
+    """For each document (id, text) its subsets if the set is small, its rarest n-grams if it is large."""
     small = boundary(sizes, percent)
     # Sets a little smaller than the boundary can be linked with larger ones.
     listed = -(-(small + 1) * percent // 100)
@@ -135,32 +165,28 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"n": [], "digest": [], "subsets": [], "rare": []}
+            numbers, subsets, rarest = [], [], []
             for text in batch.column(1):
                 grams = shingles(text.as_py(), width)
                 n = len(grams)
-                keys = subset_keys(grams, percent) if 0 < n <= small else []
                 rare = grams[:0]
                 if n >= max(1, listed):
                     order = np.argsort(ranks[(grams & np.uint64(SLOTS - 1)).astype(np.int64)], kind="stable")
-                    rare = grams[order[: removable(n, percent) + 1]]
-                out["n"].append(n)
-                out["digest"].append(xxhash.xxh3_128_digest(grams.tobytes()) if n else None)
-                out["subsets"].append([{"key": k, "size": c} for k, c in keys])
-                out["rare"].append(rare.astype(np.int64))
+                    rare = grams[order[: removable(n, percent) + meetings(n)]]
+                numbers.append(n)
+                subsets.append([{"key": k, "size": c} for k, c in (subset_keys(grams, percent) if 0 < n <= small else [])])
+                rarest.append(rare.astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array(out["n"], pa.int64()),
-                    pa.array(out["digest"], pa.binary()),
-                    pa.array(out["subsets"], pa.list_(pa.struct([("key", pa.int64()), ("size", pa.int32())]))),
-                    pa.array(out["rare"], pa.list_(pa.int64())),
+                    pa.array(numbers, pa.int64()),
+                    pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("size", pa.int32())]))),
+                    pa.array(rarest, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n", "digest", "subsets", "rare"],
+                ["id", "n", "subsets", "rare"],
             )
 
-    kind = "doc_id long, n long, digest binary, subsets array<struct<key: long, size: int>>, rare array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, kind)
+    return docs.select("id", "text").mapInArrow(sign, "id long, n long, subsets array<struct<key: long, size: int>>, rare array<long>")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -196,15 +222,27 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     nothing. ``doc_id`` is a unique integer; a null one stands alone. Other columns
     are ignored. N-grams are compared by 64-bit hashes.
     """
-    signed = materialize(_signatures(docs, width, percent))
+    survey = materialize(_survey(docs, width))
+    signed = survey.where("block IS NULL").drop("block")
     first = (
         signed.where("digest IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("digest", "n")  # finer than the join below, which can then split a large group of copies
         .agg(F.min("doc_id").alias("first_id"))
     )
-    members = signed.where("digest IS NOT NULL").select("doc_id", "n", "digest").join(first.drop("n"), "digest")
-    leaders = signed.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    leaders = materialize(leaders.select(F.col("doc_id").alias("id"), "n", "subsets", "rare"))
+    members = materialize(signed.where("digest IS NOT NULL").join(first.drop("n"), "digest").drop("digest"))
+
+    # Of equal sets only the first goes on. Copies are few or found by the filter, so
+    # hardly any other signature has to be moved to tell them apart.
+    copies = members.where("doc_id <> first_id").select(F.xxhash64("doc_id").alias("key"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL").withColumn("key", F.xxhash64("id"))
+    texts = bloom.probe(texts, "key", bloom.build(copies, "key"), "maybe")
+    counts = _frequencies(survey)
+    firsts = members.select(F.col("first_id").alias("id")).distinct()
+    leaders = materialize(
+        _signatures(texts.where("NOT maybe"), *counts, width, percent).unionByName(
+            _signatures(texts.where("maybe"), *counts, width, percent).join(firsts, "id", "left_semi").dropDuplicates(["id"])
+        )
+    )
 
     # Small sets: of those that hold the same subset, the smallest is linked with every one that has any link there.
     listed = leaders.select("id", "n", F.explode("subsets").alias("s")).select("id", "n", "s.key", "s.size")
@@ -217,7 +255,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
 
     # Large sets, first turn: each list's smallest member against the others.
+    # N-grams that no other set has are left out before anything is grouped by them.
     lists = leaders.select("id", "n", F.explode("rare").alias("gram"))
+    shared = bloom.build(lists.groupBy("gram").count().where("count > 1"), "gram", LIST_BLOCKS)
+    lists = materialize(bloom.probe(lists, "gram", shared, "maybe", LIST_BLOCKS).where("maybe").drop("maybe"))
     heads = (
         lists.withColumn("part", F.lit(0))
         .groupBy("gram", "part")
@@ -225,10 +266,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .where("m > 1")
         .drop("part", "m")
     )
-    lists = materialize(lists.join(heads, "gram"))
-    near = 100 * F.col("least.n") >= percent * F.col("n")
-    pairs = lists.where(near & (F.col("id") != F.col("least.id"))).select(F.col("least.id").alias("a"), F.col("id").alias("b"))
-    links = materialize(small.unionByName(_linked(materialize(pairs.distinct()), docs, width, percent)).distinct())
+    pairs = (
+        lists.join(heads, "gram")
+        .where((100 * F.col("least.n") >= percent * F.col("n")) & (F.col("id") != F.col("least.id")))
+        .groupBy(F.col("least.id").alias("a"), F.col("id").alias("b"), "n")
+        .count()
+        # A pair may meet in other lists too, under another head; what is left out here is found below.
+        .where(2 * F.col("count") >= meetings_of(F.col("n")))
+        .select("a", "b")
+    )
+    links = materialize(small.unionByName(_linked(materialize(pairs), docs, width, percent)).distinct())
     known = components(links)
 
     # Second turn: in each list, members of different components, for each pair of components that meets there.
@@ -247,8 +294,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .join(one, ["gram", "c1"])
         .join(two, ["gram", "c2"])
         .where((100 * F.col("n1") >= percent * F.col("n2")) & (100 * F.col("n2") >= percent * F.col("n1")))
+        .groupBy("a", "b", "n1", "n2")
+        .count()
+        .where(
+            F.col("count")
+            >= F.least(
+                meetings_of(F.col("n1")),
+                meetings_of(F.col("n2")),
+                F.ceil(percent * (F.col("n1") + F.col("n2")) / (100 + percent)),  # members that linked sets share
+            )
+        )
         .select("a", "b")
-        .distinct()
     )
     more = materialize(_linked(materialize(pairs), docs, width, percent))
     if not more.isEmpty():
