@@ -55,6 +55,10 @@ class PieceCodec:
         self._byte_of = {i: b for b, i in self._bytes.items()}
         self._scores = {self._pieces[i]: model.get_score(i) for i in plain}
         self._longest = max(map(len, self._ids))
+        # By its last two characters, how long a piece can be.
+        self._reach: dict[str, int] = {}
+        for piece in self._ids:
+            self._reach[piece[-2:]] = max(len(piece), self._reach.get(piece[-2:], 1))
         # Where no piece holds a blank after another character, nothing crosses the start of a word.
         crossing = any(BLANK in p.lstrip(BLANK) for p in self._ids)
         # Nor is there a piece with a line feed, which stands as a byte.
@@ -66,6 +70,10 @@ class PieceCodec:
         self._ends: dict[str, str] = {}
         self._made: dict[str, tuple[float, str, str]] = {}
         self._text_of = [p.replace(BLANK, " ") for p in self._pieces]
+        for byte, number in self._bytes.items():
+            if byte < 128:  # a character by itself; the others only make one together
+                self._text_of[number] = chr(byte)
+                del self._byte_of[number]
 
     def _merged(self, text: str, until: int) -> list[str]:
         """A text's characters merged, best score first, the leftmost of equals, down to ``until`` parts."""
@@ -101,9 +109,6 @@ class PieceCodec:
         halves. Had the parts at the seam been merged before that, the pieces would not
         be there; of equal merges the left one comes first.
         """
-        known = self._pairs.get((left, right))
-        if known is not None:
-            return known
         if len(self._pairs) >= MEMORY:
             self._pairs.clear()
         a, b, parted, left_parted = left, right, np.inf, True
@@ -135,16 +140,19 @@ class PieceCodec:
         """Ids of a text that starts with a blank, by the streaming search."""
         out: list[int] = []
         base, last = 0, [""]  # last[i]: the piece that ends i characters after base
-        ids, ends, longest = self._ids, self._ends, self._longest
+        ids, ends, pairs, reach = self._ids, self._ends, self._pairs, self._reach
         for end in range(1, len(text) + 1):
             # Words share their beginnings, whose last pieces are remembered.
             start = text[:end] if end <= SHORT else ""
             piece = ends.get(start)
             if piece is None:
-                for begin in range(max(base, end - longest), end):
+                for begin in range(max(base, end - reach.get(text[end - 2 : end], 1)), end):
                     piece = text[begin:end]
-                    if (piece in ids or end - begin == 1) and self._fit(last[begin - base], piece):
-                        break
+                    if piece in ids or end - begin == 1:
+                        left = last[begin - base]
+                        fits = pairs.get((left, piece))
+                        if self._fit(left, piece) if fits is None else fits:
+                            break
                 if start:
                     ends[start] = piece
             last.append(piece)
@@ -198,6 +206,9 @@ class PieceCodec:
         """The text of a list of ids; bytes that are no UTF-8 become the replacement character."""
         if not self._scores:
             self._load()
+        text_of = self._text_of
+        if self._byte_of.keys().isdisjoint(ids):
+            return "".join([text_of[number] for number in ids]).removeprefix(" ")
         parts: list[str] = []
         run = bytearray()
         for number in ids:
@@ -208,10 +219,9 @@ class PieceCodec:
             if run:
                 parts.append(run.decode("utf-8", "replace"))
                 run.clear()
-            parts.append(self._text_of[number])
+            parts.append(text_of[number])
         parts.append(run.decode("utf-8", "replace"))
-        text = "".join(parts)
-        return text[1:] if text.startswith(" ") else text
+        return "".join(parts).removeprefix(" ")
 
 
 def encode_pieces(text: Column, codec: PieceCodec) -> Column:

@@ -24,7 +24,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.llm import bloom
@@ -72,12 +72,21 @@ def meetings(size: int) -> int:
     It enters as many more lists than the one member that it may lack asks for, so
     sets that are linked do meet that often, while a shared passage is not enough.
     """
-    return 2 + size // 25
+    return 2 + size // 20
 
 
 def meetings_of(size: Column) -> Column:
     """``meetings`` of a column of set sizes."""
-    return 2 + F.floor(size / 25)
+    return 2 + F.floor(size / 20)
+
+
+def spared(size: Column, percent: int) -> Column:
+    """How many of its most frequent n-grams a set leaves out of the lists.
+
+    Of what two linked sets share in the lists, each leaves out the most frequent
+    part only, and fewer than they share; the lists of common passages disappear.
+    """
+    return F.floor(2 * meetings_of(F.floor(size * percent / 100)) / 3)
 
 
 def subset_keys(grams: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -128,7 +137,7 @@ def _survey(docs: DataFrame, width: int) -> DataFrame:
                 [batch.column(0), pa.array(numbers, pa.int64()), pa.array(digests, pa.binary()), pa.nulls(len(numbers), pa.int32())],
                 names,
             )
-        parts = [p.astype("<i8").tobytes() for p in (*np.split(slots, BLOCKS), sizes)]
+        parts = [p.astype("<i4").tobytes() for p in (*np.split(slots, BLOCKS), sizes)]
         none = pa.nulls(len(parts), pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, pa.array(parts, pa.binary()), pa.array(range(len(parts)), pa.int32())], names)
 
@@ -142,7 +151,7 @@ def _frequencies(survey: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(*batch.to_pydict().values(), strict=True):
-                total[block] = total.get(block, 0) + np.frombuffer(counts, "<i8")
+                total[block] = total.get(block, 0) + np.frombuffer(counts, "<i4").astype("<i8")
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())],
             ["block", "digest"],
@@ -264,15 +273,21 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .groupBy("gram", "part")
         .agg(F.min(F.struct("n", "id")).alias("least"), F.count("*").alias("m"))
         .where("m > 1")
-        .drop("part", "m")
+        .drop("part")
     )
-    pairs = (
+    frequent_first = Window.partitionBy("id").orderBy(F.desc("m"), "gram")
+    lists = materialize(
         lists.join(heads, "gram")
-        .where((100 * F.col("least.n") >= percent * F.col("n")) & (F.col("id") != F.col("least.id")))
+        .withColumn("place", F.row_number().over(frequent_first))
+        .where(F.col("place") > spared(F.col("n"), percent))
+        .select("id", "n", "gram", "least")
+    )
+    pairs = (
+        lists.where((100 * F.col("least.n") >= percent * F.col("n")) & (F.col("id") != F.col("least.id")))
         .groupBy(F.col("least.id").alias("a"), F.col("id").alias("b"), "n")
         .count()
         # A pair may meet in other lists too, under another head; what is left out here is found below.
-        .where(2 * F.col("count") >= meetings_of(F.col("n")))
+        .where(2 * F.col("count") >= meetings_of(F.col("n")) - spared(F.col("n"), percent))
         .select("a", "b")
     )
     links = materialize(small.unionByName(_linked(materialize(pairs), docs, width, percent)).distinct())
@@ -303,6 +318,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 meetings_of(F.col("n2")),
                 F.ceil(percent * (F.col("n1") + F.col("n2")) / (100 + percent)),  # members that linked sets share
             )
+            - F.greatest(spared(F.col("n1"), percent), spared(F.col("n2"), percent))
         )
         .select("a", "b")
     )
