@@ -72,7 +72,7 @@ def seasonal_naive_summary(series: DataFrame, keys: list[str], test_size: int =
     """Per series: its length, first holdout date and seasonal-naive MAE.
 
     One window pass per series; holdout start and MAE are null when the series
-    has ``test_size + season`` rows or fewer.
+    has fewer than ``test_size + season`` rows.
     """
     w = Window.partitionBy(*keys).orderBy("date")
     ranked = series.select(
@@ -82,7 +82,7 @@ def seasonal_naive_summary(series: DataFrame, keys: list[str], test_size: int =
         F.row_number().over(w).alias("pos"),
         F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("n"),
     )
-    held = (F.col("n") > test_size + season) & (F.col("pos") > F.col("n") - test_size)
+    held = (F.col("n") >= test_size + season) & (F.col("pos") > F.col("n") - test_size)
     return ranked.groupBy(*keys).agg(
         F.max("n").cast("bigint").alias("n_days"),
         F.min(F.when(held, F.col("date"))).alias("holdout_start"),
@@ -310,7 +310,7 @@ r AS (SELECT store_key, date, sales, lag(sales, 7) OVER w AS naive, row_number()
              COUNT(*) OVER (PARTITION BY store_key) AS n
       FROM s WINDOW w AS (PARTITION BY store_key ORDER BY date)),
 h AS (SELECT store_key, MIN(date) AS holdout_start, AVG(ABS(sales - naive)) AS mae
-      FROM r WHERE n > 91 AND pos > n - 84 GROUP BY store_key)
+      FROM r WHERE n >= 91 AND pos > n - 84 GROUP BY store_key)
 SELECT l.store_key, l.n_days, h.holdout_start, h.mae
 FROM (SELECT store_key, COUNT(*) AS n_days FROM s GROUP BY store_key) l
 LEFT JOIN h USING (store_key)

@@ -5,7 +5,7 @@ memory inside a Spark task; Spark spreads the series and backtest folds over
 the cluster. Trees are complete binary trees of fixed depth, grown level by
 level from feature histograms (one ``bincount`` per level for all nodes), with
 row subsampling per tree. Split candidates are the midpoints between distinct
-values, or between quantiles when a feature has more than ``max_bins`` values.
+values, however many there are.
 """
 
 from __future__ import annotations
@@ -40,10 +40,8 @@ class BoostedTrees:
         return self.base + self.learning_rate * self.leaf[t_idx, node].sum(axis=0)
 
 
-def _edges(x: np.ndarray, max_bins: int) -> np.ndarray:
+def _edges(x: np.ndarray) -> np.ndarray:
     u = np.unique(x)
-    if len(u) > max_bins:
-        u = np.unique(np.quantile(x, np.linspace(0.0, 1.0, max_bins)))
     return (u[:-1] + u[1:]) / 2.0
 
 
@@ -55,17 +53,16 @@ def fit(
     depth: int = 3,
     subsample: float = 0.9,
     seed: int = 0,
-    max_bins: int = 64,
     min_leaf: int = 1,
 ) -> BoostedTrees:
     """Fit ``n_trees`` trees of depth ``depth`` to ``y``."""
-    return fit_many([x], [y], n_trees, learning_rate, depth, subsample, seed, max_bins, min_leaf)[0]
+    return fit_many([x], [y], n_trees, learning_rate, depth, subsample, seed, min_leaf)[0]
 
 
-def _layout(x: np.ndarray, max_bins: int):
+def _layout(x: np.ndarray):
     """Compact histogram layout of one model: feature j owns len(edges[j]) + 1 bins."""
     p = x.shape[1]
-    edges = [_edges(x[:, j], max_bins) for j in range(p)]
+    edges = [_edges(x[:, j]) for j in range(p)]
     sizes = np.array([len(e) + 1 for e in edges])
     first = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
     bins = np.column_stack([np.searchsorted(edges[j], x[:, j], side="right") for j in range(p)]) + first[None, :]
@@ -80,7 +77,6 @@ def fit_many(
     depth: int = 3,
     subsample: float = 0.9,
     seed: int = 0,
-    max_bins: int = 64,
     min_leaf: int = 1,
 ) -> list[BoostedTrees]:
     """Fit one model per (x, y) pair at once; each equals its own ``fit``.
@@ -95,7 +91,7 @@ def fit_many(
     k_models = len(xs)
     p = xs[0].shape[1]
     ns = np.array([len(y) for y in ys], dtype=np.int64)
-    layouts = [_layout(x, max_bins) for x in xs]
+    layouts = [_layout(x) for x in xs]
     width_t = max(lay[3] for lay in layouts)
     owner = np.full((k_models, width_t), p, dtype=np.int64)
     before = np.full((k_models, width_t), -1, dtype=np.int64)

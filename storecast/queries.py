@@ -16,7 +16,7 @@ from storecast.plans.forecasting import ChainForecast, StoreForecasts
 from storecast.plans.model import StarModel
 from storecast.plans import jobs
 from storecast.session import job_folder
-from storecast.sources.tables import Sources
+from storecast.sources.tables import Sources, file_version, table_path
 from storecast.streaming import jobs as streaming
 
 
@@ -451,16 +451,25 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.source_row_audit(spark, data_dir)
 
 
+def _stream_source(data_dir: str, table: str, version: str) -> str:
+    """Streams read folders: the table's own, or the data folder if the table is one file."""
+    return data_dir if version else table_path(data_dir, table)
+
+
 def receipts_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-day sales maintained from the receipt stream."""
-    root = job_folder(spark, "receipts_stream", data_dir)
-    return streaming.receipts_stream_rollup(spark, data_dir, root, file_pattern="pos_receipts.parquet")
+    version = file_version(spark, table_path(data_dir, "pos_receipts"))
+    root = job_folder(spark, "receipts_stream", data_dir, version)
+    pattern = "pos_receipts.parquet" if version else None
+    return streaming.receipts_stream_rollup(spark, _stream_source(data_dir, "pos_receipts", version), root, pattern)
 
 
 def store_day_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current store-day table maintained from the extract stream."""
-    root = job_folder(spark, "store_day_stream", data_dir)
-    return streaming.store_day_stream_upsert(spark, data_dir, root, file_pattern="store_days.parquet")
+    version = file_version(spark, table_path(data_dir, "store_days"))
+    root = job_folder(spark, "store_day_stream", data_dir, version)
+    pattern = "store_days.parquet" if version else None
+    return streaming.store_day_stream_upsert(spark, _stream_source(data_dir, "store_days", version), root, pattern)
 
 
 def store_day_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Catalog tables and views: landing reloads, table replacement, views, audits.
 
-Landing tables are created on the first load and afterwards refilled in place
-(``INSERT OVERWRITE``), so views defined over them survive a reload. Result
-tables are replaced with their schema. Namespaces are created when absent.
+Every load writes a folder of its own and then points the table at it. Views over
+the table survive, loads that overlap do not touch each other's files, and a result
+that was read from an earlier load stays readable. Folders of earlier loads are left
+for the warehouse's retention to remove. Namespaces are created when absent.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,47 +18,50 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """Storage folder of ``table`` inside the session's warehouse.
-
-    Tables are registered at an explicit location, so a catalog that forgot
-    them (a new session on a session-scoped catalog) can store them again over
-    their old files instead of refusing a non-empty location.
-    """
+def _store(spark: SparkSession, df: DataFrame, table: str) -> str:
+    """Write ``df`` to a new folder of the session's warehouse and return the folder."""
+    if "." in table:
+        ensure_namespace(spark, table.split(".")[0])
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     db, _, name = table.rpartition(".")
-    return f"{warehouse}/{db or 'default'}.db/{name}"
+    folder = f"{warehouse}/{db or 'default'}.db/{name}/{uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
+
+
+def _point(spark: SparkSession, table: str, folder: str) -> None:
+    """Make ``table`` read ``folder``; create it if it does not exist."""
+    if not spark.catalog.tableExists(table):
+        try:
+            spark.catalog.createTable(table, path=folder, source="parquet")
+            return
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":  # another load was faster
+                raise
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
 def raw_reload(spark: SparkSession, df: DataFrame, table: str) -> int:
-    """Land ``df`` in ``table``: create it on the first load, refill it afterwards.
+    """Land ``df`` in ``table``: create it on the first load, replace its rows afterwards.
 
-    Columns are matched by name. Returns the number of rows landed, counted on
-    the table after the load.
+    Columns are matched by name. Returns the number of rows landed by this load.
     """
-    ns = table.split(".")[0] if "." in table else None
-    if ns:
-        ensure_namespace(spark, ns)
     if spark.catalog.tableExists(table):
-        target_cols = spark.table(table).columns
-        df.select(*target_cols).write.insertInto(table, overwrite=True)
-    else:
-        df.write.mode("overwrite").option("path", table_location(spark, table)).saveAsTable(table)
-    return spark.table(table).count()
+        df = df.select(*spark.table(table).columns)
+    folder = _store(spark, df, table)
+    _point(spark, table, folder)
+    return spark.read.parquet(folder).count()
 
 
 def table_replace(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Store ``df`` as ``table``, replacing rows and schema of any earlier table."""
-    ns = table.split(".")[0] if "." in table else None
-    if ns:
-        ensure_namespace(spark, ns)
-    (
-        df.write.mode("overwrite")
-        .option("overwriteSchema", "true")
-        .option("path", table_location(spark, table))
-        .saveAsTable(table)
-    )
-    return spark.table(table)
+    folder = _store(spark, df, table)
+    stored = spark.read.parquet(folder)
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes != stored.dtypes:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    _point(spark, table, folder)
+    return stored
 
 
 def view_publish(spark: SparkSession, views: dict[str, str]) -> None:
@@ -71,17 +77,14 @@ def try_count(loader) -> int | None:
     """Row count of what ``loader()`` returns, or None when it does not exist."""
     try:
         return loader().count()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("TABLE_OR_VIEW_NOT_FOUND", "PATH_NOT_FOUND"):
+            raise
         return None
 
 
 def catalog_loader(spark: SparkSession, table: str):
-    def load() -> DataFrame:
-        if not spark.catalog.tableExists(table):
-            raise AnalysisException(f"table {table} does not exist")
-        return spark.table(table)
-
-    return load
+    return lambda: spark.table(table)
 
 
 def row_count_audit(spark: SparkSession, loaders: dict[str, object], name_column: str = "table_name") -> DataFrame:

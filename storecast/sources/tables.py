@@ -14,6 +14,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Changes when a table that is one file is replaced; empty for a folder, which only gains files."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime").limit(2).collect()
+    if len(files) != 1 or files[0]["path"].rstrip("/").rsplit("/", 1)[-1] != path.rstrip("/").rsplit("/", 1)[-1]:
+        return ""
+    return f"{files[0]['length']}-{files[0]['modificationTime']}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table as Parquet, with the declared schema (no inference).
 

@@ -32,7 +32,7 @@ def merge_receipt_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ro
     seen_path, rollup_path = f"{root}/receipts", f"{root}/store_days"
     done = staged_path(root, batch_id, "store_days")
     if not marker(spark, done):
-        rows = batch.select("receipt_id", *RECEIPT_VALUES, "uploaded_at").persist()
+        rows = own = batch.select("receipt_id", *RECEIPT_VALUES, "uploaded_at").persist()
         # Distinct business days of one batch: bounded by the calendar.
         days = [r[0] for r in rows.select(F.to_date("rung_at")).distinct().collect()]
         seen = read_partitions(spark, seen_path, "sale_date", days)
@@ -42,6 +42,7 @@ def merge_receipt_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ro
         write_staged(fresh, staged_path(root, batch_id, "receipts"), "sale_date")
         staged_receipts = spark.read.parquet(staged_path(root, batch_id, "receipts"))
         write_staged(rollup_store_days(staged_receipts), done, "sale_date")
+        own.unpersist()
     publish(spark, staged_path(root, batch_id, "receipts"), seen_path, "sale_date")
     publish(spark, done, rollup_path, "sale_date")
 
@@ -103,6 +104,7 @@ def merge_store_day_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
         current = read_partitions(spark, current_path, "sale_month", months)
         merged = merge_store_days(current.drop("sale_month") if current is not None else None, rows)
         write_staged(merged.withColumn("sale_month", F.trunc("sale_date", "month")), done, "sale_month")
+        rows.unpersist()
     publish(spark, done, current_path, "sale_month")
 
 
