@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +44,18 @@ def labelled_sample(
 
 
 def rising(levels: list[tuple[float, float]]) -> list[float]:
-    """Share of the first count at each level, pooled until it never falls (isotonic regression)."""
+    """Share of the first count at each level, pooled until it never falls (isotonic regression).
+
+    Levels without a count lie on the line between their neighbours that have one.
+    """
+    counted = [i for i, level in enumerate(levels) if sum(level) > 0]
+    if not counted:
+        return [0.0] * len(levels)
     pools: list[list[float]] = []
-    for hits, others in levels:
+    for hits, others in (levels[i] for i in counted):
         pools.append([hits, hits + others, 1])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
-    return [hits / total if total else 0.0 for hits, total, n in pools for _ in range(int(n))]
+    shares = [hits / total for hits, total, n in pools for _ in range(int(n))]
+    return np.interp(range(len(levels)), counted, shares).tolist()

@@ -11,7 +11,7 @@ equal sets count as one from the start. Then:
 
 The boundary between the two is where the estimated cost over all documents is
 least. Only components are asked for, so a group of n near copies is never turned
-into its n^2 pairs: first each inverted list's smallest member is compared with the
+into its n^2 pairs: first each inverted list's most central member is compared with the
 others, then only members of different components.
 """
 
@@ -267,11 +267,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     # N-grams that no other set has are left out before anything is grouped by them.
     lists = leaders.select("id", "n", F.explode("rare").alias("gram"))
     shared = bloom.build(lists.groupBy("gram").count().where("count > 1"), "gram", LIST_BLOCKS)
-    lists = materialize(bloom.probe(lists, "gram", shared, "maybe", LIST_BLOCKS).where("maybe").drop("maybe"))
+    lists = bloom.probe(lists, "gram", shared, "maybe", LIST_BLOCKS).where("maybe").drop("maybe")
+    # Each list is headed by the member that shares most of its n-grams: of a text and its
+    # edited copies that is the text itself, with which the copies are linked if at all.
+    lists = materialize(lists.withColumn("common", F.count("*").over(Window.partitionBy("id"))))
     heads = (
         lists.withColumn("part", F.lit(0))
         .groupBy("gram", "part")
-        .agg(F.min(F.struct("n", "id")).alias("least"), F.count("*").alias("m"))
+        .agg(F.max(F.struct("common", "n", "id")).alias("head"), F.count("*").alias("m"))
         .where("m > 1")
         .drop("part")
     )
@@ -280,11 +283,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         lists.join(heads, "gram")
         .withColumn("place", F.row_number().over(frequent_first))
         .where(F.col("place") > spared(F.col("n"), percent))
-        .select("id", "n", "gram", "least")
+        .select("id", "n", "gram", "head")
     )
     pairs = (
-        lists.where((100 * F.col("least.n") >= percent * F.col("n")) & (F.col("id") != F.col("least.id")))
-        .groupBy(F.col("least.id").alias("a"), F.col("id").alias("b"), "n")
+        lists.where(F.col("id") != F.col("head.id"))
+        .where(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
+        .groupBy(F.col("head.id").alias("a"), F.col("id").alias("b"), "n")
         .count()
         # A pair may meet in other lists too, under another head; what is left out here is found below.
         .where(2 * F.col("count") >= meetings_of(F.col("n")) - spared(F.col("n"), percent))
