@@ -89,6 +89,16 @@ def spared(size: Column, percent: int) -> Column:
     return F.floor(2 * meetings_of(F.floor(size * percent / 100)) / 3)
 
 
+def may_link(reach_1: Column, last_1: Column, n_1: Column, reach_2: Column, last_2: Column, n_2: Column) -> Column:
+    """Whether what two large sets have in their lists leaves room for a link.
+
+    ``last`` is where a set's listed n-grams end in the common order. The set that ends
+    first shares no listed n-gram with the other but in a list both stand in, so those
+    it has to itself are missing in the other, which must not be larger than ``reach``.
+    """
+    return ((last_1 <= last_2) & (n_2 <= reach_1)) | ((last_2 <= last_1) & (n_1 <= reach_2))
+
+
 def subset_keys(grams: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Hash and size of every subset that could be the set's intersection with a linked one."""
     with np.errstate(over="ignore"):
@@ -170,19 +180,21 @@ def _signatures(docs: DataFrame, slots: np.ndarray, sizes: np.ndarray, width: in
     small = boundary(sizes, percent)
     # Sets a little smaller than the boundary can be linked with larger ones.
     listed = -(-(small + 1) * percent // 100)
-    ranks = np.minimum(slots, np.iinfo(np.int32).max).astype(np.int32)
+    ranks = np.minimum(slots, np.iinfo(np.int32).max).astype(np.int64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, subsets, rarest = [], [], []
+            numbers, subsets, rarest, ends = [], [], [], []
             for text in batch.column(1):
                 grams = shingles(text.as_py(), width)
                 n = len(grams)
-                rare = grams[:0]
+                rare, last = grams[:0], None
                 if n >= max(1, listed):
-                    order = np.argsort(ranks[(grams & np.uint64(SLOTS - 1)).astype(np.int64)], kind="stable")
-                    rare = grams[order[: removable(n, percent) + meetings(n)]]
+                    places = ranks[(grams & np.uint64(SLOTS - 1)).astype(np.int64)] << 32 | (grams >> np.uint64(32)).astype(np.int64)
+                    order = np.argsort(places, kind="stable")[: removable(n, percent) + meetings(n)]
+                    rare, last = grams[order], int(places[order[-1]])
                 numbers.append(n)
+                ends.append(last)
                 subsets.append([{"key": k, "size": c} for k, c in (subset_keys(grams, percent) if 0 < n <= small else [])])
                 rarest.append(rare.astype(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -191,11 +203,14 @@ def _signatures(docs: DataFrame, slots: np.ndarray, sizes: np.ndarray, width: in
                     pa.array(numbers, pa.int64()),
                     pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("size", pa.int32())]))),
                     pa.array(rarest, pa.list_(pa.int64())),
+                    pa.array(ends, pa.int64()),
                 ],
-                ["id", "n", "subsets", "rare"],
+                ["id", "n", "subsets", "rare", "last"],
             )
 
-    return docs.select("id", "text").mapInArrow(sign, "id long, n long, subsets array<struct<key: long, size: int>>, rare array<long>")
+    return docs.select("id", "text").mapInArrow(
+        sign, "id long, n long, subsets array<struct<key: long, size: int>>, rare array<long>, last long"
+    )
 
 
 def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -265,16 +280,22 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     # Large sets, first turn: each list's smallest member against the others.
     # N-grams that no other set has are left out before anything is grouped by them.
-    lists = leaders.select("id", "n", F.explode("rare").alias("gram"))
+    lists = leaders.select("id", "n", "last", F.size("rare").alias("listed"), F.explode("rare").alias("gram"))
     shared = bloom.build(lists.groupBy("gram").count().where("count > 1"), "gram", LIST_BLOCKS)
     lists = bloom.probe(lists, "gram", shared, "maybe", LIST_BLOCKS).where("maybe").drop("maybe")
     # Each list is headed by the member that shares most of its n-grams: of a text and its
     # edited copies that is the text itself, with which the copies are linked if at all.
-    lists = materialize(lists.withColumn("common", F.count("*").over(Window.partitionBy("id"))))
+    # The others of its n-grams bound the size of a set that it can be linked with.
+    kept = F.col("n") - F.col("listed") + F.col("common")
+    lists = materialize(
+        lists.withColumn("common", F.count("*").over(Window.partitionBy("id")))
+        .withColumn("reach", F.floor((100 + percent) * kept / percent) - F.col("n"))
+        .drop("listed")
+    )
     heads = (
         lists.withColumn("part", F.lit(0))
         .groupBy("gram", "part")
-        .agg(F.max(F.struct("common", "n", "id")).alias("head"), F.count("*").alias("m"))
+        .agg(F.max(F.struct("common", "n", "id", "reach", "last")).alias("head"), F.count("*").alias("m"))
         .where("m > 1")
         .drop("part")
     )
@@ -283,11 +304,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         lists.join(heads, "gram")
         .withColumn("place", F.row_number().over(frequent_first))
         .where(F.col("place") > spared(F.col("n"), percent))
-        .select("id", "n", "gram", "head")
+        .select("id", "n", "reach", "last", "gram", "head")
     )
     pairs = (
         lists.where(F.col("id") != F.col("head.id"))
         .where(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
+        .where(may_link(*(F.col(side + x) for side in ("", "head.") for x in ("reach", "last", "n"))))
         .groupBy(F.col("head.id").alias("a"), F.col("id").alias("b"), "n")
         .count()
         # A pair may meet in other lists too, under another head; what is left out here is found below.
@@ -298,21 +320,36 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     known = components(links)
 
     # Second turn: in each list, members of different components, for each pair of components that meets there.
-    placed = lists.select("gram", "id", "n").join(known, "id", "left").withColumn("c", F.coalesce("component_id", "id"))
-    placed = materialize(placed.select("gram", "id", "n", "c"))
-    kinds = placed.groupBy("gram", "c").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    left, right = (kinds.select("gram", *(F.col(x).alias(x + side) for x in ("c", "low", "high"))) for side in "12")
+    # Edited copies that each differ too much from their common text have no room for links among themselves.
+    placed = lists.drop("head").join(known, "id", "left").withColumn("c", F.coalesce("component_id", "id"))
+    placed = materialize(placed.drop("component_id"))
+    kinds = placed.groupBy("gram", "c").agg(
+        F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("far"),
+        F.min("last").alias("first_end"), F.max("last").alias("last_end"),
+    )
+    left, right = (kinds.withColumnsRenamed({x: x + side for x in kinds.columns if x != "gram"}) for side in "12")
     meet = left.join(right, "gram").where(
         (F.col("c1") < F.col("c2"))
         & (100 * F.col("high1") >= percent * F.col("low2"))
         & (100 * F.col("high2") >= percent * F.col("low1"))
+        & (
+            ((F.col("first_end1") <= F.col("last_end2")) & (F.col("low2") <= F.col("far1")))
+            | ((F.col("first_end2") <= F.col("last_end1")) & (F.col("low1") <= F.col("far2")))
+        )
+    )
+    one, two = (
+        placed.withColumnsRenamed({"id": name} | {x: x + side for x in ("c", "n", "reach", "last")}) for name, side in ("a1", "b2")
     )
-    one, two = (placed.select("gram", F.col("c").alias("c" + s), F.col("id").alias(x), F.col("n").alias("n" + s)) for s, x in ("1a", "2b"))
     pairs = (
-        meet.select("gram", "c1", "c2")
-        .join(one, ["gram", "c1"])
+        meet.join(one, ["gram", "c1"])
+        .where((100 * F.col("n1") >= percent * F.col("low2")) & (100 * F.col("high2") >= percent * F.col("n1")))
+        .where(
+            ((F.col("last1") <= F.col("last_end2")) & (F.col("low2") <= F.col("reach1")))
+            | ((F.col("first_end2") <= F.col("last1")) & (F.col("n1") <= F.col("far2")))
+        )
         .join(two, ["gram", "c2"])
         .where((100 * F.col("n1") >= percent * F.col("n2")) & (100 * F.col("n2") >= percent * F.col("n1")))
+        .where(may_link(*(F.col(x + side) for side in "12" for x in ("reach", "last", "n"))))
         .groupBy("a", "b", "n1", "n2")
         .count()
         .where(

@@ -70,6 +70,36 @@ def test_similar_groups_match_brute_force(docs, texts, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def edited(text: str, edits: int, seed: int) -> str:
+    """The text with words replaced, dropped or put in at random places."""
+    rng, words = random.Random(seed), text.split()
+    for i in range(edits):
+        at = rng.randrange(len(words))
+        words[at : at + rng.randint(0, 1)] = [f"new{seed}-{i}"] * rng.randint(0, 1)
+    return " ".join(words)
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_edited_copies_of_one_text_match_brute_force(spark, width, percent):
+    """Many copies with more and fewer edits, linked directly, through others, or not at all."""
+    base = " ".join(f"w{random.Random(i).randrange(150)}" for i in range(180))
+    texts = {i: edited(base, i % 8, i // 3) for i in range(120)}
+    texts |= {200 + i: edited(edited(base, 5, 7), i % 5, i) for i in range(40)}
+    sets = {}
+    for i, text in texts.items():
+        words = text.split()
+        sets[i] = {tuple(words[j : j + width]) for j in range(len(words) - width + 1)}
+    component = {i: i for i in texts}
+    for a, b in combinations(texts, 2):
+        shared = len(sets[a] & sets[b])
+        if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared) and component[a] != component[b]:
+            low, high = sorted((component[a], component[b]))
+            component = {i: low if c == high else c for i, c in component.items()}
+    found = similar_sets.similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width, percent)
+    assert {r.doc_id: r.component_id for r in found.collect()} == component
+    assert 1 < len(set(component.values())) < len(texts)
+
+
 def test_repeated_words_match_brute_force(docs, texts):
     found = docs.select("doc_id", quality_rules.repeated_words(quality_rules.words(F.col("text"))).alias("n")).collect()
     for row in found:
