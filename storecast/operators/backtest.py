@@ -134,12 +134,6 @@ def _from_target(p: np.ndarray) -> np.ndarray:
     return np.maximum(np.expm1(p), 0.0)
 
 
-def fit_trees(train: pd.DataFrame, params: dict | None = None) -> boosting.BoostedTrees:
-    """Boosted trees on log sales from the model features of ``train``."""
-    kw = dict(GBM_PARAMS, **(params or {}))
-    return boosting.fit(train[GBM_FEATURES].to_numpy(dtype=float), _target(train["sales"].to_numpy(dtype=float)), **kw)
-
-
 def fit_trees_many(trains: list[pd.DataFrame], params: dict | None = None) -> list[boosting.BoostedTrees]:
     """One boosted-tree model per training frame, fitted together."""
     kw = dict(GBM_PARAMS, **(params or {}))
@@ -148,8 +142,13 @@ def fit_trees_many(trains: list[pd.DataFrame], params: dict | None = None) -> li
     return boosting.fit_many(xs, ys, **kw)
 
 
+def predict_matrix(model: boosting.BoostedTrees, x: np.ndarray) -> np.ndarray:
+    """Sales for rows of the model features, in their order."""
+    return _from_target(model.predict(x))
+
+
 def predict_sales(model: boosting.BoostedTrees, rows: pd.DataFrame) -> np.ndarray:
-    return _from_target(model.predict(rows[GBM_FEATURES].to_numpy(dtype=float)))
+    return predict_matrix(model, rows[GBM_FEATURES].to_numpy(dtype=float))
 
 
 def _indexed(features: DataFrame, keys: list[str]) -> DataFrame:

@@ -73,8 +73,8 @@ def same_weekday_mean() -> F.Column:
     return (F.col("lag_7") + F.col("lag_14") + F.col("lag_21") + F.col("lag_28")) / 4.0
 
 
-def calendar_columns(keys: list[str]) -> list[F.Column]:
-    d = F.col("date")
+def date_terms(d: F.Column) -> list[F.Column]:
+    """Weekday, month, and day of the year with its yearly sine and cosine."""
     doy = F.dayofyear(d)
     angle = F.lit(2.0 * math.pi) * doy / F.lit(365.25)
     return [
@@ -83,10 +83,13 @@ def calendar_columns(keys: list[str]) -> list[F.Column]:
         doy.alias("doy"),
         F.sin(angle).alias("doy_sin"),
         F.cos(angle).alias("doy_cos"),
-        (F.row_number().over(_order(keys)) - 1).cast("int").alias("trend"),
     ]
 
 
+def calendar_columns(keys: list[str]) -> list[F.Column]:
+    return [*date_terms(F.col("date")), (F.row_number().over(_order(keys)) - 1).cast("int").alias("trend")]
+
+
 def with_features(series: DataFrame, keys: list[str]) -> DataFrame:
     """The series with all lags, rolling statistics and calendar terms."""
     base = series.select(

@@ -148,6 +148,27 @@ def test_learned_model_beats_seasonal_naive_and_forecast_is_banded(spark, season
     assert (fut.predicted_sales <= fut.yhat_upper).all() and np.isfinite(fut.predicted_sales).all()
 
 
+def test_roll_forward_feeds_predictions_into_the_rolling_means():
+    """A model that sums its features shows which values each day's prediction was made from."""
+
+    class Sum:
+        def predict(self, x):
+            return np.log1p(x.sum(axis=1))
+
+    ahead = np.zeros((3, len(features.GBM_FEATURES)))
+    ahead[:, features.GBM_FEATURES.index("trend")] = [1, 2, 3]
+    sales = list(range(1, 31))
+    for trend, got in zip([1, 2, 3], forecast.roll_forward(Sum(), np.array(sales, float), ahead), strict=True):
+        assert got == pytest.approx(sum(sales[-7:]) / 7 + sum(sales[-28:]) / 28 + trend)
+        sales.append(got)
+
+
+def test_forecast_without_a_band_has_no_edges(spark, seasonal):
+    feats = features.supervised_features(seasonal, KEYS)
+    rows = forecast.forecast_future(feats, series.future_calendar(seasonal, KEYS), None, KEYS, {"n_trees": 5}).collect()
+    assert len(rows) == 42 and all(r.yhat_lower is None and r.yhat_upper is None and r.predicted_sales > 0 for r in rows)
+
+
 def test_keyed_run_equals_separate_runs(spark):
     a = seasonal_series(days=200, seed=1).assign(segment="a")
     b = seasonal_series(days=150, seed=2).assign(segment="b")
