@@ -11,6 +11,7 @@ dictionaries have not seen.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -106,6 +107,25 @@ def _uses(texts: Iterable[str]) -> Counter:
     return Counter(word for word, _ in pairs)
 
 
+def _typical(toxic: Counter, ordinary: Counter, times: float) -> set[str]:
+    """Words used at least ``times`` as often in toxic as in ordinary text, by their share of all uses.
+
+    Only a word whose surplus is no matter of chance counts: by the log-likelihood
+    ratio, about one of all words tried would get that far by luck. If none does, as
+    with few texts, all words with two uses and that surplus are taken.
+    """
+    tried = {w: n for w, n in toxic.items() if n > 1 and len(w) > 2}
+    a, b = toxic.total(), ordinary.total()
+    often = {w: n for w, n in tried.items() if n * b >= times * ordinary[w] * a}
+
+    def surprise(n: int, others: int) -> float:
+        expected = (n + others) * a / (a + b)
+        rest = others * math.log(others / (n + others - expected)) if others else 0.0
+        return 2 * (n * math.log(n / expected) + rest)
+
+    return {w for w, n in often.items() if surprise(n, ordinary[w]) >= 2 * math.log(len(tried))} or set(often)
+
+
 def _dictionary(size: int, samples: list[bytes]) -> bytes:
     """A trained dictionary; of too few samples to train one, the samples themselves."""
     try:
@@ -115,16 +135,16 @@ def _dictionary(size: int, samples: list[bytes]) -> bytes:
 
 
 def fit_toxicity(
-    sample: list[tuple[str, int]], sizes: dict[int, int] | None = None, texts_per_use: int = 100,
+    sample: list[tuple[str, int]], sizes: dict[int, int] | None = None, times: float = 8,
     toxic_bytes: int = 2048, ordinary_bytes: int = 16384,
 ) -> ToxicityModel:
     """Train the dictionaries on two thirds of ``sample`` and calibrate on the rest.
 
-    Toxic passages are the words of toxic texts that stand in no ordinary text and
-    in two contexts, or in one for every ``texts_per_use`` toxic texts if that is
-    more; with their surroundings left in, the toxic dictionary would mostly hold
-    ordinary text too. ``sizes`` are the true
-    class sizes, which weigh the sample's rows. Without rows of both classes the
+    Toxic passages are the words that toxic texts use at least ``times`` as often as
+    ordinary ones; with their surroundings left in, the toxic dictionary would mostly
+    hold ordinary text too. The ordinary dictionary is trained without these words,
+    so that a chance use or a wrong label does not teach them to it. ``sizes`` are the
+    true class sizes, which weigh the sample's rows. Without rows of both classes the
     model scores every text 0.
     """
     bad = [text for text, label in sample if label == 1]
@@ -136,16 +156,13 @@ def fit_toxicity(
         bad = [t for i, t in enumerate(bad) if i % 3]
     if len(good) > 2:
         good = [t for i, t in enumerate(good) if i % 3]
-    plain = _uses(good)
-    uses = _uses(bad)
-    least = max(2, len(bad) // texts_per_use)
-    listed = {w for w, n in uses.items() if n >= least and len(w) > 2 and w not in plain}
+    listed = _typical(_uses(bad), _uses(good), times)
     passages = [
         f" {' '.join(found)} ".encode()
         for text in bad
         if (found := [w for word in windows(text) if (w := word.strip(EDGES)) in listed])
     ]
-    common = [f" {' '.join(list(windows(text))[:300])} ".encode() for text in good]
+    common = [f" {' '.join(w for w in list(windows(text))[:300] if w.strip(EDGES) not in listed)} ".encode() for text in good]
     if not passages:
         return ToxicityModel()
     model = ToxicityModel(_dictionary(ordinary_bytes, common), _dictionary(toxic_bytes, passages))

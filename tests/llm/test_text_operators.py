@@ -177,6 +177,13 @@ def test_classifiers_tell_unseen_texts_apart(spark, docs):
     assert [r.l.lang for r in sorted(scored, key=lambda r: r.doc_id)[:3]] == ["und"] * 3
 
 
+def test_toxic_words_with_chance_uses_in_ordinary_texts_are_learnt():
+    """One ordinary text in 75 holds the made-up toxic word, as a wrong label would have it."""
+    sample = [(f"{prose(i, 60)} {'nastyword' if i % 2 or i % 150 == 4 else 'lamp'} name{i}", i % 2) for i in range(600)]
+    model = fit_toxicity(sample)
+    assert model.score(prose(900, 50) + " nastyword lamp") > 0.7 > 0.3 > model.score(prose(901, 50))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     encoder = ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
