@@ -77,6 +77,17 @@ def exact_groups(docs: DataFrame, hash_all: bool = False) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents without those that have an equal text under a larger doc_id; columns as they are."""
+    """The documents without those that have an equal text under a larger doc_id; columns as they are.
+
+    Of a row that is repeated with its doc_id, or without one, a single copy stays.
+    """
     dropped = exact_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    key, columns = F.xxhash64("doc_id"), docs.columns
+    ids = _repeated(docs.select(key.alias("id_key")), "id_key")
+    rows = bloom.probe(docs.withColumn("id_key", key), "id_key", ids, "id_repeats")
+    rows = rows.join(dropped, "doc_id", "left_anti")
+    # Only rows whose doc_id may come again are moved to find their copies.
+    again = rows.where("id_repeats").withColumn("text_key", F.sha2(fold_case(F.col("text")).cast("binary"), 256))
+    return rows.where("NOT id_repeats").select(*columns).unionByName(
+        again.dropDuplicates(["doc_id", "text_key"]).select(*columns)
+    )

@@ -23,7 +23,7 @@ from storecast.session import materialize
 #: Pieces that one task packs, about.
 GROUP = 16_384
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
-PLACES = "doc_id long, piece int, length long, bucket long, bin long, offset long, certified boolean"
+PLACES = "row long, piece int, length long, bucket long, bin long, offset long, certified boolean"
 
 
 def pieces(text: Column, encoder: ByteBpe, size: int, end_id: int) -> Column:
@@ -101,20 +101,20 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 
 
 def _pack(items: DataFrame, groups: int, turn: int, size: int) -> DataFrame:
-    """Pack ``items`` (doc_id, piece, length) in ``groups`` parts, dealt anew on each ``turn``."""
+    """Pack ``items`` (row, piece, length) in ``groups`` parts, dealt anew on each ``turn``."""
 
     def pack(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["doc_id", "piece", "length"], kind="stable", ignore_index=True)
+        part = part.sort_values(["row", "piece"], kind="stable", ignore_index=True)
         lengths = part["length"].to_numpy()
         part["bin"], part["offset"], made = best_fit_decreasing(lengths, size)
         certain = made <= lower_bound(lengths, size)
         used = np.bincount(part["bin"], weights=lengths)
         # Without a certificate, sequences with room left go back; full ones cannot be bettered.
         part["certified"] = certain | (used[part["bin"]] == size)
-        return part[["doc_id", "piece", "length", "bucket", "bin", "offset", "certified"]]
+        return part[["row", "piece", "length", "bucket", "bin", "offset", "certified"]]
 
-    bucket = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))
-    return items.select("doc_id", "piece", "length", bucket.alias("bucket")).groupBy("bucket").applyInPandas(pack, PLACES)
+    bucket = F.pmod(F.xxhash64("row", "piece", F.lit(turn)), F.lit(groups))
+    return items.select("row", "piece", "length", bucket.alias("bucket")).groupBy("bucket").applyInPandas(pack, PLACES)
 
 
 def pack_documents(docs: DataFrame, encoder: ByteBpe, size: int = 1024, end_id: int = 2, turns: int = 3) -> DataFrame:
@@ -122,13 +122,15 @@ def pack_documents(docs: DataFrame, encoder: ByteBpe, size: int = 1024, end_id:
 
     Returns, for each piece, doc_id, piece, start, length, ids_crc32, sequence_id and
     offset. Offsets run from 0 without gaps in each sequence. After ``turns``
-    exchanges, or when one saves nothing, the packing stays as it is. ``doc_id`` must
-    be unique; a null one is allowed once. Other columns are ignored.
+    exchanges, or when one saves nothing, the packing stays as it is. Rows that share
+    a doc_id, or have none, are documents of their own, each with its own places.
+    Other columns are ignored.
     """
-    cut = docs.select("doc_id", F.explode(pieces(F.col("text"), encoder, size, end_id)).alias("p")).select("doc_id", "p.*")
-    cut = materialize(cut)  # the encoding takes most of the time; every exchange reads its result
+    cut = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), pieces(F.col("text"), encoder, size, end_id).alias("p"))
+    # The encoding takes most of the time; every exchange reads its result, and the row numbers stay as they are.
+    cut = materialize(cut.select("doc_id", "row", F.explode("p").alias("p")).select("doc_id", "row", "p.*"))
     whole = cut.where(F.col("length") == size).select(
-        "doc_id", "piece", F.concat_ws("-", F.lit("w"), "doc_id", "piece").alias("sequence"), F.lit(0).cast("long").alias("offset")
+        "row", "piece", F.concat_ws("-", F.lit("w"), "row", "piece").alias("sequence"), F.lit(0).cast("long").alias("offset")
     )
 
     def name(turn: int) -> Column:
@@ -142,18 +144,17 @@ def pack_documents(docs: DataFrame, encoder: ByteBpe, size: int = 1024, end_id:
         if before is not None and used >= before[1]:
             done.append(before[0])  # the exchange saved nothing
             break
-        done.append(packed.where("certified").select("doc_id", "piece", name(turn), "offset"))
+        done.append(packed.where("certified").select("row", "piece", name(turn), "offset"))
         left = open_.select("bucket", "bin").distinct().count()
         if not left:
             break
-        before = open_.select("doc_id", "piece", name(turn), "offset"), left
+        before = open_.select("row", "piece", name(turn), "offset"), left
         items = open_
     else:
         done.append(before[0])
     places = done[0]
     for part in done[1:]:
         places = places.unionByName(part)
-    places = places.withColumnsRenamed({"doc_id": "d", "piece": "p"})
-    return cut.join(places, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("piece") == F.col("p"))).select(
+    return cut.join(places, ["row", "piece"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", F.xxhash64("sequence").alias("sequence_id"), "offset"
     )

@@ -150,6 +150,18 @@ def test_packing_is_complete_and_gapless(docs, texts):
     assert len(used) >= packing.lower_bound(np.array([r.length for r in rows]), 64)
 
 
+def test_repeated_rows_leave_one_copy_and_are_packed_one_by_one(spark):
+    rows = [(1, prose(1, 90))] * 5 + [(2, prose(2, 8))] * 3 + [(3, prose(2, 8)), (4, "lamp"), (None, "stone"), (None, "stone"), (None, "river")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = exact_dedup.drop_exact_copies(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({rows[0], *rows[8:]}, key=str)
+
+    encoder = ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = packing.pack_documents(docs, encoder, size=64).collect()
+    assert sum(r.length for r in packed) == sum(len(encoder.encode(text)) + 1 for _, text in rows)
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
+
+
 def test_lower_bound_never_exceeds_a_packing():
     for seed in range(50):
         lengths = np.random.default_rng(seed).integers(1, 101, 60)
