@@ -248,12 +248,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     survey = materialize(_survey(docs, width))
     signed = survey.where("block IS NULL").drop("block")
+    linkable = signed.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     first = (
-        signed.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-        .groupBy("digest", "n")  # finer than the join below, which can then split a large group of copies
+        linkable.groupBy("digest", "n")  # finer than the join below, which can then split a large group of copies
         .agg(F.min("doc_id").alias("first_id"))
     )
-    members = materialize(signed.where("digest IS NOT NULL").join(first.drop("n"), "digest").drop("digest"))
+    members = materialize(linkable.join(first.drop("n"), "digest").drop("digest"))
 
     # Of equal sets only the first goes on. Copies are few or found by the filter, so
     # hardly any other signature has to be moved to tell them apart.
@@ -370,7 +370,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     return grouped.select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "first_id").alias("component_id")
     ).unionByName(
-        signed.where("digest IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+        signed.where("digest IS NULL OR doc_id IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     )
 
 

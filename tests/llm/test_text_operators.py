@@ -70,6 +70,13 @@ def test_similar_groups_match_brute_force(docs, texts, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_documents_without_an_id_stand_alone(spark):
+    rows = [(1, prose(1, 20)), (None, prose(1, 20)), (None, prose(2, 20)), (None, None)]
+    found = similar_sets.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    expected = [(i, len(similar_sets.shingles(text, 3)), i) for i, text in rows]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def edited(text: str, edits: int, seed: int) -> str:
     """The text with words replaced, dropped or put in at random places."""
     rng, words = random.Random(seed), text.split()
