@@ -107,6 +107,16 @@ def _uses(texts: Iterable[str]) -> Counter:
     return Counter(word for word, _ in pairs)
 
 
+def _spread(words: list[str], number: int, runs: int = 10) -> list[str]:
+    """At most ``number`` of the words, in runs spread evenly from the first to the last."""
+    if len(words) <= number:
+        return words
+    runs = min(runs, number)
+    edges = [i * number // runs for i in range(runs + 1)]
+    gap = (len(words) - number) / max(1, runs - 1)
+    return [w for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) for w in words[a + round(i * gap) : b + round(i * gap)]]
+
+
 def _typical(toxic: Counter, ordinary: Counter, times: float) -> set[str]:
     """Words used at least ``times`` as often in toxic as in ordinary text, by their share of all uses.
 
@@ -136,16 +146,17 @@ def _dictionary(size: int, samples: list[bytes]) -> bytes:
 
 def fit_toxicity(
     sample: list[tuple[str, int]], sizes: dict[int, int] | None = None, times: float = 8,
-    toxic_bytes: int = 2048, ordinary_bytes: int = 16384,
+    toxic_bytes: int = 2048, ordinary_bytes: int = 16384, words_per_text: int = 1000,
 ) -> ToxicityModel:
     """Train the dictionaries on two thirds of ``sample`` and calibrate on the rest.
 
     Toxic passages are the words that toxic texts use at least ``times`` as often as
     ordinary ones; with their surroundings left in, the toxic dictionary would mostly
     hold ordinary text too. The ordinary dictionary is trained without these words,
-    so that a chance use or a wrong label does not teach them to it. ``sizes`` are the
-    true class sizes, which weigh the sample's rows. Without rows of both classes the
-    model scores every text 0.
+    so that a chance use or a wrong label does not teach them to it. Of a long ordinary
+    text it gets ``words_per_text`` words from all over the text, which bounds the memory
+    that training takes. ``sizes`` are the true class sizes, which weigh the sample's
+    rows. Without rows of both classes the model scores every text 0.
     """
     bad = [text for text, label in sample if label == 1]
     good = [text for text, label in sample if label == 0]
@@ -162,7 +173,10 @@ def fit_toxicity(
         for text in bad
         if (found := [w for word in windows(text) if (w := word.strip(EDGES)) in listed])
     ]
-    common = [f" {' '.join(w for w in list(windows(text))[:300] if w.strip(EDGES) not in listed)} ".encode() for text in good]
+    common = [
+        f" {' '.join(w for w in _spread(list(windows(text)), words_per_text) if w.strip(EDGES) not in listed)} ".encode()
+        for text in good
+    ]
     if not passages:
         return ToxicityModel()
     model = ToxicityModel(_dictionary(ordinary_bytes, common), _dictionary(toxic_bytes, passages))

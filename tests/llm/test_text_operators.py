@@ -203,6 +203,12 @@ def test_toxic_words_with_chance_uses_in_ordinary_texts_are_learnt():
     assert model.score(prose(900, 50) + " nastyword lamp") > 0.7 > 0.3 > model.score(prose(901, 50))
 
 
+def test_ordinary_wording_late_in_long_texts_is_learnt():
+    """The toxic word is made up."""
+    sample = [(f"{prose(i, 900)} {'nastyword' if i % 2 else 'overleaf'} name{i} " + "overleaf " * 300 * (1 - i % 2), i % 2) for i in range(90)]
+    assert b"overleaf" in fit_toxicity(sample).ordinary
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     encoder = ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
