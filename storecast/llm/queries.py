@@ -17,6 +17,7 @@ from storecast.llm.language import language, train_language
 from storecast.llm.line_quality import quality, train_quality
 from storecast.llm.packing import pack_documents
 from storecast.llm.quality_rules import WEB_RULES, order_rules, rejecting_rule, repeated_words, statistics, words
+from storecast.llm.repeated_passages import remove_repeats
 from storecast.llm.sampling import in_fold
 from storecast.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from storecast.llm.similar_sets import similar_groups
@@ -74,6 +75,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many stand in passages of 35 words that occur again, and a hash of the others."""
+    docs = remove_repeats(read_table(spark, data_dir, "documents"), window=35)
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it.
 
