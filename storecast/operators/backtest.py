@@ -125,6 +125,32 @@ def sarima_backtest(
     return spread_by(series.select(*keys, "date", "sales"), *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
+SARIMA_ORDERS = ["ar", "ma", "seasonal_ar", "seasonal_ma"]
+
+
+def sarima_order_search(series: DataFrame, test_size: int = 84, refit_every: int = 14, min_rows: int = 113) -> DataFrame:
+    """Backtest error of the seasonal model for every order of its four terms, 0 or 1.
+
+    Returns ar, ma, seasonal_ar, seasonal_ma, mae and baseline_mae, that of the sales seven
+    rows earlier. Each order is fitted in a task of its own on the one series (date,
+    sales); a series under ``min_rows`` gives no rows.
+    """
+    orders = [F.struct(*(F.lit(int(x)).alias(c) for c, x in zip(SARIMA_ORDERS, f"{i:04b}", strict=True))) for i in range(16)]
+    rows = series.select("date", F.col("sales").cast("double"), F.explode(F.array(*orders)).alias("o")).select("date", "sales", "o.*")
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < min_rows:
+            return pd.DataFrame(columns=[*SARIMA_ORDERS, "mae", "baseline_mae"])
+        y = pdf.sort_values("date")["sales"].to_numpy()
+        ar, ma, seasonal_ar, seasonal_ma = map(int, key)
+        predicted = sarima.order_backtest(y, (ar, seasonal_ar, ma, seasonal_ma), test_size, refit_every)
+        mae, baseline = (np.abs(y[-test_size:] - p).mean() for p in (predicted, y[-test_size - 7 : -7]))
+        return pd.DataFrame([(*key, mae, baseline)], columns=[*SARIMA_ORDERS, "mae", "baseline_mae"])
+
+    schema = ", ".join([*(f"{c} int" for c in SARIMA_ORDERS), "mae double", "baseline_mae double"])
+    return spread_by(rows, *SARIMA_ORDERS).groupBy(*SARIMA_ORDERS).applyInPandas(run, schema)
+
+
 def _target(sales: np.ndarray) -> np.ndarray:
     """log(1 + sales); negative corrections count as zero sales."""
     return np.log1p(np.maximum(sales, 0.0))

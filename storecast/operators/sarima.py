@@ -106,3 +106,73 @@ def backtest(y: np.ndarray, test_size: int = 84, refit_every: int = 14) -> np.nd
     steps = np.arange(test_size)
     rows = start + steps
     return y[rows] - e[steps // refit_every, rows]
+
+
+def order_errors(y: np.ndarray, params: np.ndarray) -> np.ndarray:
+    """One-step errors with autoregressive terms too; shape (len(params), len(y)).
+
+    A row of ``params`` is (f, g, a, b): the regular and seasonal autoregressive, then
+    the regular and seasonal moving-average parameter.
+
+        e[t] = z[t] - f z[t-1] - g z[t-7] + f g z[t-8] - a e[t-1] - b e[t-7] - a b e[t-8]
+    """
+    z = _differenced(y)
+    f, g, a, b = params.T
+    e = np.zeros((len(y), len(params)))
+    ab, fg = a * b, f * g
+    for t in range(8, len(y)):
+        e[t] = z[t] - f * z[t - 1] - g * z[t - 7] + fg * z[t - 8] - a * e[t - 1] - b * e[t - 7] - ab * e[t - 8]
+    return e.T
+
+
+def fit_order(y: np.ndarray, cutoffs: list[int], order: tuple[int, int, int, int], starts: int = 3) -> np.ndarray:
+    """Least-squares (f, g, a, b) for each training cutoff; those with order 0 stay 0.
+
+    The best points of a coarse grid are each refined by a small grid around them that
+    halves in width, so a second valley of the sum of squares is not missed.
+    """
+    free = np.flatnonzero(order)
+    if not len(free):
+        return np.zeros((len(cutoffs), 4))
+
+    def block(points: int) -> np.ndarray:
+        axes = np.meshgrid(*[np.linspace(-1, 1, points)] * len(free), indexing="ij")
+        offsets = np.zeros((points ** len(free), 4))
+        offsets[:, free] = np.column_stack([axis.ravel() for axis in axes])
+        return offsets
+
+    def squares(params: np.ndarray) -> np.ndarray:
+        """Sums of squares up to each cutoff, a bounded number of candidates at a time."""
+        parts = np.array_split(params, -(-len(params) // 4096))
+        sums = [np.cumsum(order_errors(y[: max(cutoffs)], part) ** 2, axis=1)[:, np.array(cutoffs) - 1] for part in parts]
+        return np.concatenate(sums).T
+
+    coarse = BOUND * block(9)
+    best = np.argsort(squares(coarse), axis=1)[:, :starts]
+    centre = coarse[best.ravel()]
+    folds = np.repeat(np.arange(len(cutoffs)), best.shape[1])
+    around, half = block(3 if len(free) > 2 else 5), BOUND / 4
+    least = np.full(len(centre), np.inf)
+    while half > 1e-4:
+        tried = np.clip(centre[:, None, :] + half * around, -BOUND, BOUND)
+        sums = squares(tried.reshape(-1, 4))[np.repeat(folds, len(around)), np.arange(tried.shape[0] * tried.shape[1])]
+        sums = sums.reshape(len(centre), -1)
+        pick = sums.argmin(axis=1)
+        better = sums[np.arange(len(centre)), pick]
+        moved = (np.abs(around[pick]).max(axis=1) > 0) & (better < least * (1 - 1e-9))
+        centre, least = tried[np.arange(len(centre)), pick], np.minimum(better, least)
+        if not moved.any():
+            half /= 2
+    least = least.reshape(len(cutoffs), -1)
+    return centre.reshape(len(cutoffs), -1, 4)[np.arange(len(cutoffs)), least.argmin(axis=1)]
+
+
+def order_backtest(y: np.ndarray, order: tuple[int, int, int, int], test_size: int = 84, refit_every: int = 14) -> np.ndarray:
+    """``backtest`` with the given regular and seasonal autoregressive, then moving-average orders (0 or 1)."""
+    if order == (0, 0, 1, 1):
+        return backtest(y, test_size, refit_every)
+    start = len(y) - test_size
+    cutoffs = list(range(start, len(y), refit_every))
+    e = order_errors(y, fit_order(y, cutoffs, order))
+    steps = np.arange(test_size)
+    return y[start:] - e[steps // refit_every, start + steps]

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storecast.functions.calendar import weekday0
 from storecast.operators import backtest, features, forecast, series
 from storecast.plans.model import StarModel
 from storecast.session import materialize
@@ -72,8 +73,50 @@ class ChainForecast:
 
     @cached_property
     def future(self) -> DataFrame:
-        return materialize(
-            forecast.forecast_future(self.features, self.calendar, self.band, SEGMENT, self.gbm_params)
+        feats = features.with_features(self.series, SEGMENT)
+        return materialize(forecast.forecast_future(feats, self.calendar, self.band, SEGMENT, self.gbm_params))
+
+    def trial_forecasts(self, held_back: range = range(84, 41, -7)) -> DataFrame:
+        """Forecasts made as if the last rows of the series were not known yet.
+
+        Each number of rows in ``held_back`` gives a series that ends that much earlier.
+        All are forecast as one keyed job, each from its own features and weekday means.
+        Returns segment (the rows held back), step, forecast_date, predicted_sales and
+        naive_sales, those of the latest known date on the same weekday. A series that is
+        too short for a backtest gives no rows.
+        """
+        whole = Window.partitionBy(*SEGMENT)
+        n = F.count(F.lit(1)).over(whole)
+        trials = materialize(
+            self.series.withColumns({"n": n, "left": n - F.row_number().over(whole.orderBy("date"))})
+            .withColumn("held", F.explode(F.array(*map(F.lit, held_back))))
+            .where((F.col("n") >= self.test_size + 29) & (F.col("left") >= F.col("held")))
+            .select(F.col("held").cast("string").alias("segment"), "date", "sales", "promo_rate", "open_stores")
+        )
+        ahead = forecast.forecast_future(
+            features.with_features(trials, SEGMENT), series.future_calendar(trials, SEGMENT, self.horizon), None, SEGMENT, self.gbm_params
+        )
+        naive = trials.groupBy(*SEGMENT, weekday0(F.col("date")).alias("dow")).agg(F.max_by("sales", "date").alias("naive_sales"))
+        return (
+            ahead.withColumn("dow", weekday0(F.col("forecast_date")))
+            .join(naive, [*SEGMENT, "dow"], "left")
+            .select(*SEGMENT, "step", "forecast_date", "predicted_sales", "naive_sales")
+        )
+
+    def horizon_backtest(self) -> DataFrame:
+        """Accuracy of the trial forecasts by days ahead, and how often the band holds."""
+        actual = self.series.select(F.col("date").alias("forecast_date"), F.col("sales").alias("actual_sales"))
+        compared = (
+            self.trial_forecasts()
+            .join(actual, "forecast_date", "left")
+            .withColumn("half_width", self.band.select("half_width").scalar())
+        )
+        error = F.abs(F.col("actual_sales") - F.col("predicted_sales"))
+        return compared.groupBy(F.col("step").alias("days_ahead")).agg(
+            F.count("actual_sales").alias("n_forecasts"),
+            F.avg(error).alias("mae"),
+            F.avg(F.abs(F.col("actual_sales") - F.col("naive_sales"))).alias("naive_mae"),
+            F.avg((error <= F.col("half_width")).cast("double")).alias("band_coverage"),
         )
 
     @cached_property
@@ -118,7 +161,7 @@ class StoreForecasts:
     def forecasts(self, min_rows: int = 113) -> DataFrame:
         keys = ["store_key"]
         eligible = self.long_series(min_rows)
-        feats = features.supervised_features(eligible, keys)
+        feats = features.with_features(eligible, keys)
         cal = series.future_calendar(eligible, keys, self.horizon)
         fut = forecast.backtest_and_forecast(feats, cal, keys, self.test_size, 7, self.gbm_params)
         return fut.select("store_key", "forecast_date", "predicted_sales", "yhat_lower", "yhat_upper")
@@ -157,3 +200,30 @@ class StoreForecasts:
                 "passed",
             )
         )
+
+
+def coherent_forecasts(chain: DataFrame, stores: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """One set of forecasts for stores, store formats and the chain whose figures add up.
+
+    The chain's forecast stands. It is divided among the stores in proportion to their own
+    forecasts of that day, equally if these are all 0, and a format has the sum of its
+    stores. Days that the chain's forecast lacks are left out. Stores without a row in
+    ``dim_store`` belong to the format null.
+    """
+    days = chain.select("forecast_date", F.col("predicted_sales").alias("total"))
+    # Sums per day are bounded by the calendar, so no day's stores have to meet in one task.
+    sums = stores.groupBy("forecast_date").agg(F.sum("predicted_sales").alias("day_sum"), F.count(F.lit(1)).alias("day_stores"))
+    share = F.when(F.col("day_sum") > 0, F.col("predicted_sales") / F.col("day_sum")).otherwise(1 / F.col("day_stores"))
+    divided = materialize(
+        stores.join(F.broadcast(days.join(sums, "forecast_date")), "forecast_date")
+        .join(dim_store.select("store_key", "store_type"), "store_key", "left")
+        .select("forecast_date", "store_type", "store_key", (F.col("total") * share).alias("predicted_sales"))
+    )
+    columns = ["forecast_date", "level", "store_type", "store_key", "predicted_sales"]
+    formats = divided.groupBy("forecast_date", "store_type").agg(F.sum("predicted_sales").alias("predicted_sales"))
+    none = F.lit(None)
+    return (
+        days.select("forecast_date", F.lit("total").alias("level"), none.cast("string").alias("store_type"), none.cast("long").alias("store_key"), F.col("total").alias("predicted_sales"))
+        .unionByName(formats.select("forecast_date", F.lit("store_type").alias("level"), "store_type", none.cast("long").alias("store_key"), "predicted_sales"))
+        .unionByName(divided.withColumn("level", F.lit("store")).select(*columns))
+    )

@@ -17,11 +17,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.operators import experiment, quality, reports, star
+from storecast.operators import clean_load, experiment, quality, reports, star
 from storecast.operators.staging import STG_SALES_TEMPLATE, STG_STORE_TEMPLATE
 from storecast.plans.forecasting import ChainForecast
 from storecast.schemas import STORE_DAYS, STORE_MASTER
-from storecast.session import job_folder
+from storecast.session import job_folder, materialize
 from storecast.sources import catalog, files
 from storecast.sources.tables import Sources
 
@@ -66,29 +66,31 @@ def ingest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse
 @dataclass
 class Warehouse:
-    """The staging views and star tables as stored in the catalog."""
+    """The staging views and star tables as stored in two namespaces of the catalog."""
 
     spark: SparkSession
+    staging: str = "staging"
+    marts: str = "marts"
 
     @property
     def stg_sales(self) -> DataFrame:
-        return self.spark.table("staging.stg_sales")
+        return self.spark.table(f"{self.staging}.stg_sales")
 
     @property
     def stg_store(self) -> DataFrame:
-        return self.spark.table("staging.stg_store")
+        return self.spark.table(f"{self.staging}.stg_store")
 
     @property
     def dim_store(self) -> DataFrame:
-        return self.spark.table("marts.dim_store")
+        return self.spark.table(f"{self.marts}.dim_store")
 
     @property
     def dim_date(self) -> DataFrame:
-        return self.spark.table("marts.dim_date")
+        return self.spark.table(f"{self.marts}.dim_date")
 
     @property
     def fct_sales(self) -> DataFrame:
-        return self.spark.table("marts.fct_sales")
+        return self.spark.table(f"{self.marts}.fct_sales")
 
     @property
     def joined_dim_date(self) -> DataFrame:
@@ -108,23 +110,19 @@ class Warehouse:
         }
 
 
-def build_models(spark: SparkSession) -> DataFrame:
+def build_models(spark: SparkSession, sales: str = "raw.sales", staging: str = "staging", marts: str = "marts") -> DataFrame:
     """Staging views over the landing tables, star tables replaced; rows per model."""
-    catalog.ensure_namespace(spark, "staging")
-    catalog.ensure_namespace(spark, "marts")
     catalog.view_publish(
         spark,
         {
-            "staging.stg_sales": STG_SALES_TEMPLATE.format(source="raw.sales"),
-            "staging.stg_store": STG_STORE_TEMPLATE.format(source="raw.store"),
+            f"{staging}.stg_sales": STG_SALES_TEMPLATE.format(source=sales),
+            f"{staging}.stg_store": STG_STORE_TEMPLATE.format(source="raw.store"),
         },
     )
-    wh = Warehouse(spark)
-    catalog.table_replace(spark, star.dim_store(wh.stg_store), "marts.dim_store")
-    catalog.table_replace(
-        spark, star.dim_date(wh.stg_sales.select("sale_date")), "marts.dim_date"
-    )
-    catalog.table_replace(spark, star.fct_sales(wh.stg_sales), "marts.fct_sales")
+    wh = Warehouse(spark, staging, marts)
+    catalog.table_replace(spark, star.dim_store(wh.stg_store), f"{marts}.dim_store")
+    catalog.table_replace(spark, star.dim_date(wh.stg_sales.select("sale_date")), f"{marts}.dim_date")
+    catalog.table_replace(spark, star.fct_sales(wh.stg_sales), f"{marts}.fct_sales")
     names = ["stg_sales", "stg_store", "dim_store", "dim_date", "fct_sales"]
     counts = [(n, wh.tables()[n].count()) for n in names]
     return spark.createDataFrame(counts, "model_name string, rows bigint")
@@ -146,6 +144,26 @@ def run_checks(spark: SparkSession, raise_on_failure: bool = True) -> DataFrame:
     return suite
 
 
+def clean_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the extract into ``raw.sales_clean`` and ``raw.sales_quarantine``, then check the clean part.
+
+    The star tables of the clean rows go to ``clean_staging`` and ``clean_marts``; any
+    failed check raises. Returns both tables' rows with their status.
+    """
+    src = Sources(spark, data_dir)
+    catalog.raw_reload(spark, src.store_master, "raw.store")
+    judged = materialize(clean_load.judge_store_days(src.store_days, src.store_master))
+    accepted = F.col("status") == clean_load.ACCEPTED
+    catalog.replace_together(
+        spark, {"raw.sales_clean": judged.where(accepted).drop("status"), "raw.sales_quarantine": judged.where(~accepted)}
+    )
+    build_models(spark, "raw.sales_clean", "clean_staging", "clean_marts")
+    suite = quality.quality_suite(spark, Warehouse(spark, "clean_staging", "clean_marts").tables())
+    quality.raise_on_failure(suite.collect())  # 20 rows, one per check
+    clean = spark.table("raw.sales_clean").withColumn("status", F.lit(clean_load.ACCEPTED))
+    return clean.unionByName(spark.table("raw.sales_quarantine"))
+
+
 # ---------------------------------------------------------------- forecast and lift
 def run_forecast(spark: SparkSession, data_dir: str, gbm_params: dict | None = None) -> DataFrame:
     """Backtest, gate and forecast the chain series from the stored marts.

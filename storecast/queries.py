@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.operators import backtest, experiment, features, forecast, quality, receipts, reports, series, star, upsert
+from storecast.operators import (
+    backtest, campaigns, experiment, features, forecast, quality, receipts, reports, revisions, series, star, upsert,
+)
 from storecast.plans.forecasting import ChainForecast, StoreForecasts
+from storecast.plans.forecasting import coherent_forecasts as divide_chain_forecast
 from storecast.plans.model import StarModel
 from storecast.plans import jobs
 from storecast.session import job_folder
@@ -480,3 +483,42 @@ def store_day_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-store MAE of the three backtests and whether a learned model beats naive."""
     return StoreForecasts(StarModel(spark, data_dir)).metrics()
+
+
+def daily_sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain totals per sale date as known after each night that changed them."""
+    version = file_version(spark, table_path(data_dir, "store_days"))
+    folder = job_folder(spark, "daily_sales_revisions", data_dir, version)
+    return revisions.revise_daily_sales(spark, Sources(spark, data_dir).store_days, folder)
+
+
+def clean_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract row with its status after a load that the data checks accept."""
+    columns = ["store_id", "sale_date", "extracted_at", "sales", "customers", "status"]
+    return jobs.clean_sales_load(spark, data_dir).select(*columns)
+
+
+def promo_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's sales before, during and after every promotion campaign."""
+    return campaigns.promo_campaigns(Sources(spark, data_dir).store_days)
+
+
+def store_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean receipts and takings of each store by weekday and hour."""
+    return receipts.store_hour_profile(Sources(spark, data_dir).pos_receipts)
+
+
+def sarima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest error of the seasonal model on the chain series for 16 orders."""
+    return backtest.sarima_order_search(_chain(spark, data_dir).series)
+
+
+def forecast_horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the 42-day chain forecast at each number of days ahead."""
+    return _chain(spark, data_dir).horizon_backtest()
+
+
+def coherent_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """42-day forecasts of stores, store formats and the chain that add up."""
+    model = StarModel(spark, data_dir)
+    return divide_chain_forecast(ChainForecast(model).future, StoreForecasts(model).forecasts(), model.dim_store)

@@ -64,6 +64,13 @@ def table_replace(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return stored
 
 
+def replace_together(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Replace several tables; all results are stored before the first table changes."""
+    folders = {table: _store(spark, df, table) for table, df in tables.items()}
+    for table, folder in folders.items():
+        _point(spark, table, folder)
+
+
 def view_publish(spark: SparkSession, views: dict[str, str]) -> None:
     """Create the namespaces and create or replace each view from its SQL."""
     for name in views:

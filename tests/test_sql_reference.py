@@ -10,7 +10,9 @@ import pytest
 from frames import assert_same_rows
 
 from storecast import queries as q
-from storecast.operators import backtest, features, receipts, reports, series, staging, star, upsert
+from storecast.operators import (
+    backtest, campaigns, clean_load, features, receipts, reports, revisions, series, staging, star, upsert,
+)
 
 SQL = {
     "stg_sales": (q.stg_sales, staging.STG_SALES_SQL),
@@ -57,6 +59,10 @@ SQL = {
     "raw_reload": (q.raw_reload, "SELECT * FROM store_days"),
     "receipts_stream_rollup": (q.receipts_stream_rollup, receipts.RECEIPTS_DAILY_ROLLUP_SQL),
     "store_day_stream_upsert": (q.store_day_stream_upsert, upsert.STORE_DAY_UPSERT_SQL),
+    "daily_sales_revisions": (q.daily_sales_revisions, revisions.DAILY_SALES_REVISIONS_SQL),
+    "clean_sales_load": (q.clean_sales_load, clean_load.CLEAN_SALES_LOAD_SQL),
+    "promo_campaigns": (q.promo_campaigns, campaigns.PROMO_CAMPAIGNS_SQL),
+    "store_hour_profile": (q.store_hour_profile, receipts.STORE_HOUR_PROFILE_SQL),
     "store_day_late_arrivals": (q.store_day_late_arrivals, upsert.LATE_ARRIVALS_SQL),
 }
 ORDERED = {"monthly_sales", "daily_recent", "top_stores"}
