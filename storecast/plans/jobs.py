@@ -9,10 +9,11 @@ folder per job and input.
 
 from __future__ import annotations
 
+import logging
 import os
-from uuid import uuid4
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from storecast.session import job_folder, materialize
 from storecast.sources import catalog, files
 from storecast.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 LANDING = {"store": ("store_master", STORE_MASTER), "sales": ("store_days", STORE_DAYS)}
 
 
@@ -235,7 +238,10 @@ EXTRACTS = [
 
 
 def write_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five dashboard extracts, in their row order, as CSV folders."""
+    """Write the five dashboard extracts, in their row order, as CSV files.
+
+    The table ``extracts.<name>`` always reads the latest files of each.
+    """
     rows = []
     for name, table, order in EXTRACTS:
         if not spark.catalog.tableExists(table):
@@ -243,9 +249,8 @@ def write_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         df = spark.table(table)
         if order:
             df = df.orderBy(*[F.col(o[: -len(" DESC")]).desc() if o.endswith(" DESC") else F.col(o) for o in order])
-        path = _folder(spark, "dashboard", data_dir, name)
-        files.csv_sink(df, path)
-        rows.append((name, files.csv_scan(spark, path, spark.table(table).schema).count()))
+        written = catalog.publish_csv(spark, df, f"extracts.{name}", _folder(spark, "dashboard", data_dir, name))
+        rows.append((name, written.count()))
     return spark.createDataFrame(rows, "extract_name string, rows bigint")
 
 
@@ -296,15 +301,16 @@ def nightly_refresh(spark: SparkSession, data_dir: str, retries: int = 1) -> Dat
             status.append((name, order, "skipped"))
             continue
         outcome = "failed"
-        for _attempt in range(retries + 1):
+        for attempt in range(1, retries + 2):
             try:
                 stages[name]()
                 outcome = "succeeded"
                 break
-            except DETERMINISTIC_FAILURES:
+            except DETERMINISTIC_FAILURES as verdict:
+                log.error("stage %s stopped: %s", name, verdict)
                 break
             except Exception:
-                continue
+                log.exception("stage %s failed in attempt %d of %d", name, attempt, retries + 1)
         status.append((name, order, outcome))
         blocked = outcome != "succeeded"
     return spark.createDataFrame(status, "stage string, stage_order int, status string")
@@ -335,13 +341,11 @@ def publish_daily_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily report as headered CSV and read the folder back."""
+    """Write the daily report as headered CSV and read it back through ``extracts.daily_sales_report``."""
     from storecast.plans.model import StarModel
 
-    daily = StarModel(spark, data_dir).daily_sales
     path = _folder(spark, "reports", data_dir, "daily_sales")
-    files.csv_sink(daily, path)
-    return files.csv_scan(spark, path, daily.schema)
+    return catalog.publish_csv(spark, StarModel(spark, data_dir).daily_sales, "extracts.daily_sales_report", path)
 
 
 def source_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

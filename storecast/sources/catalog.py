@@ -12,6 +12,9 @@ from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from storecast.sources import files
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
@@ -29,11 +32,11 @@ def _store(spark: SparkSession, df: DataFrame, table: str) -> str:
     return folder
 
 
-def _point(spark: SparkSession, table: str, folder: str) -> None:
+def _point(spark: SparkSession, table: str, folder: str, source: str = "parquet", schema: StructType | None = None, **options: str) -> None:
     """Make ``table`` read ``folder``; create it if it does not exist."""
     if not spark.catalog.tableExists(table):
         try:
-            spark.catalog.createTable(table, path=folder, source="parquet")
+            spark.catalog.createTable(table, path=folder, source=source, schema=schema, **options)
             return
         except AnalysisException as error:
             if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":  # another load was faster
@@ -64,6 +67,20 @@ def table_replace(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return stored
 
 
+def publish_csv(spark: SparkSession, df: DataFrame, table: str, folder: str) -> DataFrame:
+    """Write ``df`` as headered CSV to the new ``folder`` and make ``table`` read it from there.
+
+    Readers of the table always find the latest output under one name. Those who still
+    read an earlier one keep its files.
+    """
+    files.csv_sink(df, folder)
+    ensure_namespace(spark, table.split(".")[0])
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes != df.dtypes:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    _point(spark, table, folder, "csv", df.schema, **files.CSV_OPTIONS)
+    return spark.table(table)
+
+
 def replace_together(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Replace several tables; all results are stored before the first table changes."""
     folders = {table: _store(spark, df, table) for table, df in tables.items()}
