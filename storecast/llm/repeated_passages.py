@@ -151,7 +151,9 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     texts = _with_keys(docs)
     found = _edges(texts, window)
-    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Grouping by a finer key than the join's keeps their layouts apart, so that an anchor
+    # that a large share of all texts have can still be split in the join.
+    again = found.groupBy("anchor", F.col("anchor") % 2).count().where("count > 1").select("anchor")
     met = materialize(found.join(again, "anchor", "left_semi"))
 
     graph = materialize(

@@ -20,7 +20,8 @@ def labelled_sample(
     """About ``per_class`` whole texts of each class, and how many rows each class has.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and the column ``label``;
-    rows without text or label are left out. The same rows are picked on every
+    rows without text or label are left out, and of a doc_id that comes more than once
+    the first text in alphabetic order counts. The same rows are picked on every
     run, by a hash of their id. The bound is what makes it safe to fit a model
     on the driver: ``per_class`` rows of at most ``max_chars`` characters each,
     for every class, whatever the size of the input.
@@ -37,7 +38,8 @@ def labelled_sample(
         docs.select("doc_id", "text")
         .where((F.length("text") > 0) & (F.length("text") <= max_chars))
         .join(F.broadcast(known.where(chosen)), "doc_id")
-        .select("doc_id", "text", "class")
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"), F.first("class").alias("class"))
         .collect()
     )
     return [(r["text"], r["class"]) for r in sorted(rows, key=lambda r: r["doc_id"])], sizes

@@ -16,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"
-#: Words whose ids are remembered, and pairs of pieces, per task.
+#: Words whose ids are remembered, pairs of pieces, and beginnings of words, each per task.
 MEMORY = 400_000
 #: Longest word, in characters, that is remembered.
 SHORT = 32
@@ -138,6 +139,8 @@ class PieceCodec:
 
     def search(self, text: str) -> list[int]:
         """Ids of a text that starts with a blank, by the streaming search."""
+        if len(self._ends) >= MEMORY:
+            self._ends.clear()
         out: list[int] = []
         base, last = 0, [""]  # last[i]: the piece that ends i characters after base
         ids, ends, pairs, reach = self._ids, self._ends, self._pairs, self._reach
@@ -197,7 +200,6 @@ class PieceCodec:
                 if len(word) <= SHORT:
                     if len(self._known) >= MEMORY:
                         self._known.clear()
-                        self._ends.clear()
                     self._known[word] = tuple(ids)
             out.extend(ids)
         return out
@@ -223,6 +225,26 @@ class PieceCodec:
         parts.append(run.decode("utf-8", "replace"))
         return "".join(parts).removeprefix(" ")
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of many lists of ids; null for null.
+
+        Pieces are looked up and joined for all lists at once. Only lists with bytes that
+        make a character together are decoded one by one.
+        """
+        if not self._scores:
+            self._load()
+        offsets, ids = lists.offsets, lists.values
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(self._text_of).take(ids)), "")
+        texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+        parts = np.isin(ids.to_numpy(), list(self._byte_of))
+        if not (parts.any() or lists.null_count):
+            return texts
+        places = offsets.to_numpy()
+        odd = np.diff(np.concatenate([[0], np.cumsum(parts)])[places]) > 0
+        one_by_one = [self.decode(lists[int(i)].values.to_numpy().tolist()) for i in np.flatnonzero(odd)]
+        texts = pc.replace_with_mask(texts, pa.array(odd), pa.array(one_by_one, pa.string()))
+        return pc.if_else(lists.is_valid(), texts, None)
+
 
 def encode_pieces(text: Column, codec: PieceCodec) -> Column:
     """The ids of a text as an array; empty for null."""
@@ -244,6 +266,6 @@ def decode_pieces(ids: Column, codec: PieceCodec) -> Column:
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([None if not v.is_valid else codec.decode(v.values.to_numpy().tolist()) for v in batch], pa.string())
+            yield codec.decode_all(batch)
 
     return texts(ids)

@@ -243,7 +243,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Two documents are linked if their sets of distinct ``width``-word n-grams share at
     least ``percent`` of their union; component_id is the smallest doc_id that links
     lead to. Null texts and texts without words have no n-grams and are linked with
-    nothing. ``doc_id`` is a unique integer; a null one stands alone. Other columns
+    nothing. ``doc_id`` is an integer; a null one stands alone, and of rows that repeat one
+    each gives a row. Other columns
     are ignored. N-grams are compared by 64-bit hashes.
     """
     survey = materialize(_survey(docs, width))
@@ -255,9 +256,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
     members = materialize(linkable.join(first.drop("n"), "digest").drop("digest"))
 
-    # Of equal sets only the first goes on. Copies are few or found by the filter, so
-    # hardly any other signature has to be moved to tell them apart.
-    copies = members.where("doc_id <> first_id").select(F.xxhash64("doc_id").alias("key"))
+    # Of equal sets only the first goes on, and of rows repeated with their doc_id a single one. Both
+    # are few or found by the filter, so hardly any other signature has to be moved to tell them apart.
+    copies = members.where("doc_id <> first_id").select("doc_id")
+    repeats = members.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    copies = copies.unionByName(repeats).select(F.xxhash64("doc_id").alias("key"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL").withColumn("key", F.xxhash64("id"))
     texts = bloom.probe(texts, "key", bloom.build(copies, "key"), "maybe")
     counts = _frequencies(survey)
