@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.operators import (
-    backtest, campaigns, experiment, features, forecast, quality, receipts, reports, revisions, series, star, upsert,
+    backtest, campaigns, drift, experiment, features, forecast, quality, receipts, reports, revisions, series, star, upsert,
 )
 from storecast.plans.forecasting import ChainForecast, StoreForecasts
 from storecast.plans.forecasting import coherent_forecasts as divide_chain_forecast
@@ -522,3 +522,20 @@ def coherent_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """42-day forecasts of stores, store formats and the chain that add up."""
     model = StarModel(spark, data_dir)
     return divide_chain_forecast(ChainForecast(model).future, StoreForecasts(model).forecasts(), model.dim_store)
+
+
+def matched_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's change of sales against that of similar stores without promotion."""
+    return campaigns.matched_promo_lift(Sources(spark, data_dir).store_days)
+
+
+def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly growth over last year from stores open on the same days in both years."""
+    return campaigns.like_for_like_sales(Sources(spark, data_dir).store_days)
+
+
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each night's extract differs from the same weekday of the four weeks before."""
+    version = file_version(spark, table_path(data_dir, "store_days"))
+    folder = job_folder(spark, "extract_drift", data_dir, version)
+    return drift.extract_drift(spark, Sources(spark, data_dir).store_days, folder)

@@ -63,6 +63,8 @@ SQL = {
     "clean_sales_load": (q.clean_sales_load, clean_load.CLEAN_SALES_LOAD_SQL),
     "promo_campaigns": (q.promo_campaigns, campaigns.PROMO_CAMPAIGNS_SQL),
     "store_hour_profile": (q.store_hour_profile, receipts.STORE_HOUR_PROFILE_SQL),
+    "matched_promo_lift": (q.matched_promo_lift, campaigns.MATCHED_PROMO_LIFT_SQL),
+    "like_for_like_sales": (q.like_for_like_sales, campaigns.LIKE_FOR_LIKE_SALES_SQL),
     "store_day_late_arrivals": (q.store_day_late_arrivals, upsert.LATE_ARRIVALS_SQL),
 }
 ORDERED = {"monthly_sales", "daily_recent", "top_stores"}
