@@ -20,6 +20,7 @@ from storecast.plans.model import StarModel
 from storecast.plans import jobs
 from storecast.session import job_folder
 from storecast.sources.tables import Sources, file_version, table_path
+from storecast.streaming import alerts
 from storecast.streaming import jobs as streaming
 
 
@@ -539,3 +540,11 @@ def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     version = file_version(spark, table_path(data_dir, "store_days"))
     folder = job_folder(spark, "extract_drift", data_dir, version)
     return drift.extract_drift(spark, Sources(spark, data_dir).store_days, folder)
+
+
+def silent_store_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for every store that stops reporting while the chain goes on."""
+    version = file_version(spark, table_path(data_dir, "store_days"))
+    root = job_folder(spark, "silent_stores", data_dir, version)
+    pattern = "store_days.parquet" if version else None
+    return alerts.silent_store_alerts(spark, _stream_source(data_dir, "store_days", version), root, pattern)

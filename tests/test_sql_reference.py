@@ -13,6 +13,7 @@ from storecast import queries as q
 from storecast.operators import (
     backtest, campaigns, clean_load, features, receipts, reports, revisions, series, staging, star, upsert,
 )
+from storecast.streaming import alerts
 
 SQL = {
     "stg_sales": (q.stg_sales, staging.STG_SALES_SQL),
@@ -65,6 +66,7 @@ SQL = {
     "store_hour_profile": (q.store_hour_profile, receipts.STORE_HOUR_PROFILE_SQL),
     "matched_promo_lift": (q.matched_promo_lift, campaigns.MATCHED_PROMO_LIFT_SQL),
     "like_for_like_sales": (q.like_for_like_sales, campaigns.LIKE_FOR_LIKE_SALES_SQL),
+    "silent_store_alerts": (q.silent_store_alerts, alerts.SILENT_STORE_ALERTS_SQL),
     "store_day_late_arrivals": (q.store_day_late_arrivals, upsert.LATE_ARRIVALS_SQL),
 }
 ORDERED = {"monthly_sales", "daily_recent", "top_stores"}
