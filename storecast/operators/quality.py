@@ -1,10 +1,9 @@
 """The 20 data checks on the staging and star tables.
 
 Each check selects offending values; a check passes when there are none.
-Every table is read once: one aggregation counts its rows per (column, value)
-over all the columns it is checked on (null included as a value). Null counts,
-repeated values, values outside an allowed set and child keys without a parent
-are all read off these profiles. Low-cardinality columns (flags, codes, store
+Rows are counted per value of each checked column (null included as a value), each
+column in a scan of its own. Null counts, repeated values, values outside an
+allowed set and child keys without a parent are all read off these profiles. Low-cardinality columns (flags, codes, store
 and date keys) collapse in the map-side partial aggregation; a key that must be
 unique costs one shuffle of its distinct values, which uniqueness needs anyway.
 No check pulls rows to the driver.
@@ -71,28 +70,25 @@ ALL_COLUMNS = NOT_NULL_COLUMNS + UNIQUE_COLUMNS + ACCEPTED_COLUMNS + RELATIONSHI
 def column_profile(df: DataFrame, table: str, columns: list[str], null_only: set) -> DataFrame:
     """Rows per (column, value) of ``df`` over ``columns``; null is a value.
 
-    Columns in ``null_only`` are profiled as null or present, so their values
-    never cross the shuffle.
+    Each column is grouped by itself, as the number or text it is, from a scan of that
+    column alone. Those in ``null_only`` are not grouped: one aggregate counts all their nulls.
     """
-    entries = []
-    for c in columns:
-        value = F.col(c).cast("string")
-        if (table, c) in null_only:
-            value = F.when(F.col(c).isNotNull(), F.lit("present"))
-        entries.append(F.struct(F.lit(c).alias("column_name"), value.alias("value")))
-    return (
-        df.select(F.explode(F.array(*entries)).alias("e"))
-        .groupBy(F.col("e.column_name").alias("column_name"), F.col("e.value").alias("value"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        .withColumn("table_name", F.lit(table))
-    )
+    name = {c: F.lit(c).alias("column_name") for c in columns}
+    counted = [c for c in columns if (table, c) in null_only]
+    frames = [
+        df.groupBy(c).agg(F.count(F.lit(1)).alias("rows")).select(name[c], F.col(c).cast("string").alias("value"), "rows")
+        for c in columns
+        if c not in counted
+    ]
+    if counted:
+        nulls = df.agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in counted))
+        rows = F.explode(F.array(*(F.struct(name[c], F.lit(None).cast("string").alias("value"), F.col(c).alias("rows")) for c in counted)))
+        frames.append(nulls.select(rows.alias("r")).select("r.*").where("rows > 0"))
+    return reduce(DataFrame.unionByName, frames).withColumn("table_name", F.lit(table))
 
 
 def profiles(tables: dict[str, DataFrame], pairs: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Profiles of the (table, column) ``pairs``, one aggregation per table.
-
-    Columns read only for null counts are profiled as null or present.
-    """
+    """Profiles of the (table, column) ``pairs``; of columns read only for null counts, their nulls."""
     pairs = pairs if pairs is not None else ALL_COLUMNS
     valued = set(pairs) - set(NOT_NULL_COLUMNS) | (set(pairs) & set(UNIQUE_COLUMNS + ACCEPTED_COLUMNS + RELATIONSHIP_COLUMNS))
     null_only = set(pairs) - valued
@@ -174,8 +170,7 @@ def check_relationships(tables: dict[str, DataFrame], prof: DataFrame | None = N
 def quality_suite(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """All 20 checks: one row per (table, column, check) with failures and verdict.
 
-    The profiles are computed once (one pass per table) and stored in the
-    checkpoint folder; all 20 checks read that small result.
+    The profiles are computed once and stored in the checkpoint folder; all 20 checks read that small result.
     """
     prof = materialize(profiles(tables))
     nn = check_not_null(tables, prof).select(

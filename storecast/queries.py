@@ -208,8 +208,7 @@ def ols_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_type_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion lift inside each store format."""
     m = StarModel(spark, data_dir)
-    panel = m.open_day_panel.join(m.dim_store.select("store_key", "store_type"), "store_key")
-    return experiment.grouped_promo_lift(panel, ["store_type"])
+    return experiment.grouped_promo_lift(m.open_day_panel, ["store_type"], m.dim_store.select("store_key", "store_type"))
 
 
 # ---------------------------------------------------------------- series and features

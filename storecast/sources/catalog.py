@@ -77,7 +77,7 @@ def publish_csv(spark: SparkSession, df: DataFrame, table: str, folder: str) ->
     ensure_namespace(spark, table.split(".")[0])
     if spark.catalog.tableExists(table) and spark.table(table).dtypes != df.dtypes:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-    _point(spark, table, folder, "csv", df.schema, **files.CSV_OPTIONS)
+    _point(spark, table, folder, "csv", df.schema, **files.CSV_OPTIONS, multiLine="true")
     return spark.table(table)
 
 
