@@ -147,10 +147,16 @@ def receipts_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.receipts_daily_rollup(Sources(spark, data_dir).pos_receipts)
 
 
+def _receipts_after(rows: DataFrame, last_day: DataFrame) -> DataFrame:
+    """Receipts rung up after the one date in ``last_day``; uploads of one receipt agree on when that was."""
+    return rows.where(F.to_date("rung_at") > last_day.scalar())
+
+
 def extended_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain daily sales from the extract, continued by till receipts."""
     m = StarModel(spark, data_dir)
-    return reports.extended_daily_sales(m.stg_sales, receipts.receipts_daily_rollup(m.sources.pos_receipts))
+    recent = _receipts_after(m.sources.pos_receipts, m.stg_sales.select(F.max("sale_date")))
+    return reports.extended_daily_sales(m.stg_sales, receipts.receipts_daily_rollup(recent))
 
 
 def store_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,7 +380,7 @@ def backtest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 42-day chain forecast against later till sales."""
     c = _chain(spark, data_dir)
-    rollup = receipts.receipts_daily_rollup(c.model.sources.pos_receipts)
+    rollup = receipts.receipts_daily_rollup(_receipts_after(c.model.sources.pos_receipts, c.series.select(F.max("date"))))
     return forecast.forecast_vs_receipts(c.future, rollup)
 
 

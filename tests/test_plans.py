@@ -53,3 +53,20 @@ def test_reports_read_only_needed_columns(spark, sf0001):
 def test_daily_sales_scans_the_extract_once(spark, sf0001):
     text = plan_text(q.daily_sales(spark, sf0001))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
+
+
+def test_the_panel_is_summed_before_the_regression(spark, sf0001):
+    """Panel rows meet three sums only, grouped by store, weekday and promotion."""
+    text = plan_text(q.ols_promo_lift(spark, sf0001))
+    partial = re.findall(r"Functions \[(\d+)\]: \[partial_count\(1\), partial_sum[^\n]*", text)
+    assert partial and min(map(int, partial)) == 3
+
+
+def test_checks_do_not_multiply_fact_rows(spark, sf0001):
+    text = plan_text(q.check_relationships(spark, sf0001))
+    assert "explode" not in text and "Expand" not in text
+
+
+def test_receipts_of_reported_days_are_left_out_before_they_are_made_distinct(spark, sf0001):
+    text = plan_text(q.extended_daily_sales(spark, sf0001))
+    assert re.search(r"Condition : [^\n]*cast\(rung_at#\d+ as date\) > [^\n]*subquery", text, re.I)
