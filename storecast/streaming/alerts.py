@@ -67,6 +67,8 @@ def judge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     state, alerts = f"{root}/state", f"{root}/alerts"
     if marker(spark, f"{state}/batch={batch_id}"):
         return
+    # Streams turn adaptive execution off for the sake of operators with state, which this one has not.
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
     before = spark.createDataFrame([], STATE)
     if batch_id > 0:
         before = spark.read.schema(STATE).parquet(f"{state}/batch={batch_id - 1}")
