@@ -11,8 +11,10 @@ equal sets count as one from the start. Then:
 
 The boundary between the two is where the estimated cost over all documents is
 least. Only components are asked for, so a group of n near copies is never turned
-into its n^2 pairs: first each inverted list's most central member is compared with the
-others, then only members of different components.
+into its n^2 pairs. First each inverted list's most central member, its head, is compared
+with the others. What is left are copies that differ too much from the head. Two of them
+can only be linked if they differ from it in the same n-grams, so they are joined on the
+rarest of those: edits made independently hardly ever add the same n-gram.
 """
 
 from __future__ import annotations
@@ -226,15 +228,92 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return rows.select("id", grams("text").alias("grams")).join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar enough."""
+def _with_sets(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The pairs (a, b) with the full sets of both, as ``left`` and ``right``."""
     ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
     sets = materialize(_sets(docs, ids, width))
-    both = pairs.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b").join(
+    return pairs.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b").join(
         sets.select(F.col("id").alias("a"), F.col("grams").alias("left")), "a"
     )
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are similar enough."""
     shared = F.size(F.array_intersect("left", "right"))
-    return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
+    similar = 100 * shared >= percent * (F.size("left") + F.size("right") - shared)
+    return _with_sets(pairs, docs, width).where(similar).select("a", "b")
+
+
+def difference_keys(head: np.ndarray, own: np.ndarray, largest: int, ranks: np.ndarray, percent: int) -> dict:
+    """How a set differs from its head, and the rarest n-grams of that difference.
+
+    Let A and B differ from their head H in the n-grams D(A) and D(B). A and B are linked
+    if D(A) and D(B) differ in at most t * (|A| + |B|) n-grams, t being
+    (100 - percent) / (100 + percent). Unless both are linked with H, that needs n-grams
+    that D(A) and D(B) share. The more they must share, the fewer of the rarest are enough
+    for the two to meet: ``fewer`` where the other set differs from H at least as much as
+    this one, ``more`` where it differs at most as much. ``largest`` is the size of
+    the largest set compared with H.
+    """
+    apart = np.setxor1d(head, own, assume_unique=True)
+    d, n, q, r = len(apart), len(own), 100 - percent, 100 + percent
+    linked = r * d <= q * (n + len(head))
+    most = q * (n + min(largest, 100 * n // percent)) // r  # n-grams in which a linked set can differ from this one
+    fewer, more = min(d, most // 2 + 1), min(d, most + 1)
+    if linked:  # the other one is not linked with the head, so it differs more
+        enough = d - max(1, (r * d + q * (len(head) - n)) // (2 * r) + 1) + 1
+        fewer, more = min(fewer, enough), min(more, enough)
+    order = np.lexsort((apart, ranks[apart & (SLOTS - 1)]))[: max(fewer, more)]
+    return {"linked": linked, "d": d, "fewer": fewer, "more": more, "rare": apart[order]}
+
+
+def _compared_with_heads(pairs: DataFrame, docs: DataFrame, slots: np.ndarray, width: int, percent: int) -> DataFrame:
+    """For each head and member (a, b, n): whether they are linked, and the member's ``difference_keys``."""
+    kind = pa.struct(
+        [("linked", pa.bool_()), ("d", pa.int32()), ("fewer", pa.int32()), ("more", pa.int32()), ("rare", pa.list_(pa.int64()))]
+    )
+
+    @F.arrow_udf("struct<linked: boolean, d: int, fewer: int, more: int, rare: array<long>>")
+    def compare(heads: pa.Array, sets: pa.Array, largest: pa.Array) -> pa.Array:
+        rows = zip(heads, sets, largest.to_pylist(), strict=True)
+        return pa.array(
+            [difference_keys(h.values.to_numpy(), s.values.to_numpy(), most, slots, percent) for h, s, most in rows], kind
+        )
+
+    largest = pairs.groupBy("a").agg(F.max("n").alias("largest"))
+    both = _with_sets(pairs, docs, width).join(largest, "a")
+    return both.select("a", "b", "n", compare("left", "right", "largest").alias("x")).select("a", "b", "n", "x.*")
+
+
+def _alike_apart_from_head(compared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share some of the rarest n-grams in which they differ from a head."""
+    rows = (
+        compared.join(known.withColumnRenamed("id", "b"), "b", "left")
+        .select(
+            F.col("a").alias("head"), F.col("b").alias("id"), F.coalesce("component_id", "b").alias("c"),
+            "n", "d", "fewer", "more", F.posexplode("rare").alias("place", "gram"),
+        )
+    )
+    # Most of these n-grams are a single component's own.
+    several = rows.groupBy("head", "gram").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
+    rows = materialize(rows.join(several.select("head", "gram"), ["head", "gram"], "left_semi"))
+    less, more = (
+        rows.where(F.col("place") < F.col(role)).select("head", "gram", *(F.col(x).alias(x + side) for x in ("id", "c", "n", "d")))
+        for role, side in (("fewer", "1"), ("more", "2"))
+    )
+    meet = (
+        less.select("head", "gram", "c1").distinct()
+        .join(more.select("head", "gram", "c2").distinct(), ["head", "gram"])
+        .where("c1 <> c2")
+    )
+    return (
+        meet.join(less, ["head", "gram", "c1"])
+        .join(more, ["head", "gram", "c2"])
+        .where(F.struct("d1", "id1") < F.struct("d2", "id2"))
+        .where((100 + percent) * (F.col("d2") - F.col("d1")) <= (100 - percent) * (F.col("n1") + F.col("n2")))
+        .select(F.least("id1", "id2").alias("a"), F.greatest("id1", "id2").alias("b"))
+        .distinct()
+    )
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -309,30 +388,35 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .where(F.col("place") > spared(F.col("n"), percent))
         .select("id", "n", "reach", "last", "gram", "head")
     )
-    pairs = (
-        lists.where(F.col("id") != F.col("head.id"))
-        .where(100 * F.least("n", "head.n") >= percent * F.greatest("n", "head.n"))
-        .where(may_link(*(F.col(side + x) for side in ("", "head.") for x in ("reach", "last", "n"))))
-        .groupBy(F.col("head.id").alias("a"), F.col("id").alias("b"), "n")
-        .count()
-        # A pair may meet in other lists too, under another head; what is left out here is found below.
+    near = materialize(
+        lists.where(F.col("id") != F.col("head.id")).groupBy(F.col("head.id").alias("a"), F.col("id").alias("b"), "n").count()
+        # Others share little with the head; they are compared among each other below.
         .where(2 * F.col("count") >= meetings_of(F.col("n")) - spared(F.col("n"), percent))
-        .select("a", "b")
+        .drop("count")
     )
-    links = materialize(small.unionByName(_linked(materialize(pairs), docs, width, percent)).distinct())
+    compared = materialize(_compared_with_heads(near, docs, counts[0], width, percent))
+    links = materialize(small.unionByName(compared.where("linked").select("a", "b")).distinct())
     known = components(links)
-
-    # Second turn: in each list, members of different components, for each pair of components that meets there.
-    # Edited copies that each differ too much from their common text have no room for links among themselves.
-    placed = lists.drop("head").join(known, "id", "left").withColumn("c", F.coalesce("component_id", "id"))
-    placed = materialize(placed.drop("component_id"))
-    kinds = placed.groupBy("gram", "c").agg(
+    alike = _alike_apart_from_head(compared, known, percent)
+
+    # Second turn: in each list, members of different components, for each pair of components that meets there,
+    # unless both were compared with the list's head.
+    placed = (
+        lists.withColumn("a", F.col("head.id"))
+        .join(near.select("a", F.col("b").alias("id"), F.lit(True).alias("near")), ["a", "id"], "left")
+        .withColumn("near", F.coalesce("near", F.col("id") == F.col("a")))
+        .join(known, "id", "left")
+        .withColumn("c", F.coalesce("component_id", "id"))
+    )
+    placed = materialize(placed.drop("component_id", "head", "a"))
+    kinds = placed.groupBy("gram", "c", "near").agg(
         F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("far"),
         F.min("last").alias("first_end"), F.max("last").alias("last_end"),
     )
     left, right = (kinds.withColumnsRenamed({x: x + side for x in kinds.columns if x != "gram"}) for side in "12")
     meet = left.join(right, "gram").where(
         (F.col("c1") < F.col("c2"))
+        & ~(F.col("near1") & F.col("near2"))
         & (100 * F.col("high1") >= percent * F.col("low2"))
         & (100 * F.col("high2") >= percent * F.col("low1"))
         & (
@@ -341,16 +425,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         )
     )
     one, two = (
-        placed.withColumnsRenamed({"id": name} | {x: x + side for x in ("c", "n", "reach", "last")}) for name, side in ("a1", "b2")
+        placed.withColumnsRenamed({"id": name} | {x: x + side for x in ("c", "near", "n", "reach", "last")}) for name, side in ("a1", "b2")
     )
     pairs = (
-        meet.join(one, ["gram", "c1"])
+        meet.join(one, ["gram", "c1", "near1"])
         .where((100 * F.col("n1") >= percent * F.col("low2")) & (100 * F.col("high2") >= percent * F.col("n1")))
         .where(
             ((F.col("last1") <= F.col("last_end2")) & (F.col("low2") <= F.col("reach1")))
             | ((F.col("first_end2") <= F.col("last1")) & (F.col("n1") <= F.col("far2")))
         )
-        .join(two, ["gram", "c2"])
+        .join(two, ["gram", "c2", "near2"])
         .where((100 * F.col("n1") >= percent * F.col("n2")) & (100 * F.col("n2") >= percent * F.col("n1")))
         .where(may_link(*(F.col(x + side) for side in "12" for x in ("reach", "last", "n"))))
         .groupBy("a", "b", "n1", "n2")
@@ -366,7 +450,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         )
         .select("a", "b")
     )
-    more = materialize(_linked(materialize(pairs), docs, width, percent))
+    more = materialize(_linked(materialize(pairs.unionByName(alike).distinct()), docs, width, percent))
     if not more.isEmpty():
         known = components(links.unionByName(more))
     grouped = members.join(known.withColumnRenamed("id", "first_id"), "first_id", "left")
