@@ -22,6 +22,8 @@ from storecast.session import materialize
 
 #: Pieces that one task packs, about.
 GROUP = 16_384
+#: More sequences than one task can ever make of its pieces.
+BINS = 1 << 28
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 PLACES = "row long, piece int, length long, bucket long, bin long, offset long, certified boolean"
 
@@ -128,13 +130,15 @@ def pack_documents(docs: DataFrame, encoder: ByteBpe, size: int = 1024, end_id:
     """
     cut = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), pieces(F.col("text"), encoder, size, end_id).alias("p"))
     # The encoding takes most of the time; every exchange reads its result, and the row numbers stay as they are.
-    cut = materialize(cut.select("doc_id", "row", F.explode("p").alias("p")).select("doc_id", "row", "p.*"))
+    cut = cut.select("doc_id", "row", F.explode("p").alias("p")).select("doc_id", "row", "p.*")
+    cut = materialize(cut.withColumn("number", F.monotonically_increasing_id()))
     whole = cut.where(F.col("length") == size).select(
-        "row", "piece", F.concat_ws("-", F.lit("w"), "row", "piece").alias("sequence"), F.lit(0).cast("long").alias("offset")
+        "row", "piece", (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
 
-    def name(turn: int) -> Column:
-        return F.concat_ws("-", F.lit(turn), "bucket", "bin").alias("sequence")
+    def number(turn: int) -> Column:
+        # Sequences of a single whole piece have negative numbers, so no two sequences share one.
+        return ((F.col("bucket") * BINS + F.col("bin")) * (turns + 1) + turn).alias("sequence_id")
 
     items, done, before = cut.where(F.col("length") < size), [whole], None
     for turn in range(turns + 1):
@@ -144,11 +148,11 @@ def pack_documents(docs: DataFrame, encoder: ByteBpe, size: int = 1024, end_id:
         if before is not None and used >= before[1]:
             done.append(before[0])  # the exchange saved nothing
             break
-        done.append(packed.where("certified").select("row", "piece", name(turn), "offset"))
+        done.append(packed.where("certified").select("row", "piece", number(turn), "offset"))
         left = open_.select("bucket", "bin").distinct().count()
         if not left:
             break
-        before = open_.select("row", "piece", name(turn), "offset"), left
+        before = open_.select("row", "piece", number(turn), "offset"), left
         items = open_
     else:
         done.append(before[0])
@@ -156,5 +160,5 @@ def pack_documents(docs: DataFrame, encoder: ByteBpe, size: int = 1024, end_id:
     for part in done[1:]:
         places = places.unionByName(part)
     return cut.join(places, ["row", "piece"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", F.xxhash64("sequence").alias("sequence_id"), "offset"
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

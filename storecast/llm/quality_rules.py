@@ -103,19 +103,29 @@ WEB_RULES = {
 }
 
 
-def order_rules(docs: DataFrame, rules: dict[str, str], sample_rows: int = 1000) -> list[str]:
+def order_rules(docs: DataFrame, rules: dict[str, str], sample_rows: int = 1000, runs: int = 3) -> list[str]:
     """The rules' names by rejections per second, measured on ``sample_rows`` rows.
 
+    A rule's time is the shortest of ``runs``, less that of a query without any rule.
     The order changes how fast the cascade is, never which documents it rejects.
     """
     sample = docs.select("text").where("text IS NOT NULL").limit(sample_rows).persist()
     try:
         sample.count()
+
+        def measure(rule: str) -> tuple[int, float]:
+            seconds = []
+            for _ in range(runs):
+                began = time.perf_counter()
+                rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
+                seconds.append(time.perf_counter() - began)
+            return rejected, min(seconds)
+
+        idle = measure("text IS NULL")[1]
         gain = {}
         for name, rule in rules.items():
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
-            gain[name] = rejected / (time.perf_counter() - began)
+            rejected, seconds = measure(rule)
+            gain[name] = rejected / max(seconds - idle, 0.001)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda name: -gain[name])

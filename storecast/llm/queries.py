@@ -104,9 +104,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of every document; counts are cached between runs on the same folder."""
+    """Bytes and tokens of every document; counts are cached between runs, on whatever folder."""
     encoder = ByteBpe.from_file(tokenizer_file("byte_bpe_50k.json"))
-    counts = count_tokens(read_table(spark, data_dir, "documents"), encoder, job_folder(spark, "token_counts", data_dir))
+    counts = count_tokens(read_table(spark, data_dir, "documents"), encoder, job_folder(spark, "token_counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 

@@ -107,6 +107,29 @@ def test_edited_copies_of_one_text_match_brute_force(spark, width, percent):
     assert 1 < len(set(component.values())) < len(texts)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_rare_difference_from_their_head(percent):
+    """Made-up sets: a head, and copies that lose and gain members from small common stocks."""
+    draw = np.random.default_rng(percent)
+    ranks = draw.integers(0, 50, similar_sets.SLOTS)
+    met = 0
+    for _ in range(300):
+        head = np.arange(draw.integers(20, 80))
+        sets = []
+        for _ in range(12):
+            gone = draw.choice(head[:15], draw.integers(0, 12), replace=False)
+            sets.append(np.union1d(np.setdiff1d(head, gone), 1000 + draw.choice(12, draw.integers(0, 12), replace=False)))
+        keys = [similar_sets.difference_keys(head, s, max(map(len, sets)), ranks, percent) for s in sets]
+        for (a, x), (b, y) in combinations(zip(sets, keys, strict=True), 2):
+            shared = len(np.intersect1d(a, b))
+            if 100 * shared < percent * (len(a) + len(b) - shared) or (x["linked"] and y["linked"]) or np.array_equal(a, b):
+                continue
+            less, more = (x, y) if x["d"] <= y["d"] else (y, x)
+            assert set(less["rare"][: less["fewer"]]) & set(more["rare"][: more["more"]])
+            met += 1
+    assert met > 100
+
+
 def test_repeated_words_match_brute_force(docs, texts):
     found = docs.select("doc_id", quality_rules.repeated_words(quality_rules.words(F.col("text"))).alias("n")).collect()
     for row in found:
