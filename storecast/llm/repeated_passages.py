@@ -25,15 +25,18 @@ from storecast.llm.list_ranking import rank_lists
 from storecast.session import materialize
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+REMIX = np.uint64(0xBF58476D1CE4E5B9)
 #: Words that are hashed at once, for as many texts as it takes.
 WORDS = 1 << 17
 TEXT = ["text_1", "text_2"]
 
 
 def _combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hash of two sequences in a row. The sum is mixed again, else f(a) + (f(b) + c) would equal f(b) + (f(a) + c)."""
     n = min(len(left), len(right))
     with np.errstate(over="ignore"):
-        return (left[:n] ^ (left[:n] >> np.uint64(32))) * MIX + right[:n]
+        both = (left[:n] ^ (left[:n] >> np.uint64(32))) * MIX + right[:n]
+        return (both ^ (both >> np.uint64(29))) * REMIX
 
 
 def sequences(words: np.ndarray, length: int) -> np.ndarray:

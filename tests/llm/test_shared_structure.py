@@ -16,7 +16,7 @@ from storecast.llm import list_ranking, similar_sets
 from storecast.llm.list_ranking import rank_lists
 from storecast.llm.periodic_runs import periodic_runs
 from storecast.llm.prefix_trie import end_digests, prefix_trie, prefixes
-from storecast.llm.repeated_passages import remove_repeats
+from storecast.llm.repeated_passages import hashed_words, remove_repeats, sequences
 from storecast.llm.sampling import labelled_sample
 
 ODD = [None, "", " \n\t", "one", "É é\x85b", "日本語 😀", "a" * 5000]
@@ -48,6 +48,18 @@ def test_passages_that_stand_elsewhere_go(spark):
     assert 0 < sum(row[2] for row in expected) < sum(row[1] for row in expected)
 
 
+def test_passages_with_words_in_another_order_stay(spark):
+    for length in (3, 6, 11, 35):
+        w = [f"w{i}" for i in range(length)]
+        orders = [w, *([*w[:i], *w[j:k], *w[i:j], *w[k:]] for i in range(length) for j in range(i + 1, length) for k in range(j + 1, length + 1))]
+        hashes = {int(sequences(hashed_words(" ".join(o).encode()), length)[0]) for o in orders}
+        assert len(hashes) == len(set(map(tuple, orders)))
+
+    tail = words(90, 33)
+    docs = spark.createDataFrame([(1, " ".join(["a", "b", *tail])), (2, " ".join(["b", "a", *tail]))], "doc_id long, text string")
+    assert {(r.doc_id, r.n_removed) for r in remove_repeats(docs).collect()} == {(1, 0), (2, 0)}
+
+
 # ---------------------------------------------------------------- tries
 def brute_trie(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
     members: dict[tuple, list[int]] = {}
