@@ -4,13 +4,14 @@ aligned backtests, the gate on a seasonal series, and the forward forecast."""
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from storecast.operators import backtest, features, forecast, sarima, series
+from storecast.operators import backtest, boosting, features, forecast, sarima, series
 
 KEYS = ["segment"]
 SERIES = "segment string, date date, sales double, promo_rate double, open_stores bigint"
@@ -181,8 +182,6 @@ def test_keyed_run_equals_separate_runs(spark):
 
 
 def test_batched_fits_equal_single_fits():
-    from storecast.operators import boosting
-
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 4))
     x[:, 1] = rng.integers(0, 7, 300)
@@ -194,3 +193,28 @@ def test_batched_fits_equal_single_fits():
         assert np.array_equal(alone.predict(x[-10:]), model.predict(x[-10:]))
     holdout = together[0].predict(x[200:])
     assert np.mean(np.abs(holdout - y[200:])) < 0.5 * np.mean(np.abs(y[200:] - y[:200].mean()))
+
+
+def test_trees_split_where_the_squared_error_falls_most():
+    rng = np.random.default_rng(5)
+    for min_leaf in (1, 4):
+        x, y = rng.integers(0, 12, (40, 3)).astype(float), rng.normal(size=40)
+        tree = boosting.fit(x, y, n_trees=1, learning_rate=1.0, depth=1, subsample=1.0, min_leaf=min_leaf)
+        errors = []
+        for column in x.T:
+            for cut in np.unique(column)[1:]:
+                parts = y[column < cut], y[column >= cut]
+                if min(map(len, parts)) >= min_leaf:
+                    errors.append(sum(((part - part.mean()) ** 2).sum() for part in parts))
+        assert ((y - tree.predict(x)) ** 2).sum() == pytest.approx(min(errors))
+
+
+def test_fitting_many_models_stays_in_the_processor_cache():
+    """Larger working sets make fits on all cores of a machine wait for its memory."""
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(900, 9)), rng.normal(size=900)
+    tracemalloc.start()
+    boosting.fit_many([x] * 13, [y] * 13, n_trees=3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 << 20
