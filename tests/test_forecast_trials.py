@@ -93,6 +93,22 @@ def test_store_and_format_forecasts_add_up_to_the_chain(spark):
     }
 
 
+def test_store_forecasts_are_computed_once_to_be_divided(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    columns = "store_key long, forecast_date date, predicted_sales double"
+    stores = spark.createDataFrame([(i, D0, 1.0 * i) for i in range(6)], columns).mapInArrow(count, columns)
+    total = spark.createDataFrame([(D0, 30.0)], "forecast_date date, predicted_sales double")
+    formats = spark.createDataFrame([(1, "a")], "store_key long, store_type string")
+    assert coherent_forecasts(total, stores, formats).count() == 9
+    assert computed.value == 6
+
+
 @pytest.mark.parametrize("n", [29, 40, 56])
 def test_short_series_average_their_whole_history(spark, n):
     """The first rows lack features to learn from, but their sales belong to the means of the days ahead."""
