@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from storecast.llm import exact_dedup, packing, quality_rules, similar_sets, token_counts, url_filter
-from storecast.llm.language import fit_language, language
+from storecast.llm.language import fit_language, language, symbols
 from storecast.llm.line_quality import fit_quality, quality
 from storecast.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 from storecast.llm.tokenizer import ByteBpe
@@ -219,6 +220,18 @@ def test_classifiers_tell_unseen_texts_apart(spark, docs):
     assert [r.l.lang for r in sorted(scored, key=lambda r: r.doc_id)[:3]] == ["und"] * 3
 
 
+def test_fitting_languages_takes_no_more_memory_for_more_text():
+    symbols("")  # the table of letters is made once
+    texts = [prose(i, 1000) for i in range(50)]
+    peaks = []
+    for repeats in (8, 40):
+        tracemalloc.start()
+        fit_language([(text, "aa") for text in texts * repeats])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_toxic_words_with_chance_uses_in_ordinary_texts_are_learnt():
     """One ordinary text in 75 holds the made-up toxic word, as a wrong label would have it."""
     sample = [(f"{prose(i, 60)} {'nastyword' if i % 2 or i % 150 == 4 else 'lamp'} name{i}", i % 2) for i in range(600)]
