@@ -42,6 +42,19 @@ def test_campaigns_span_closed_days_and_share_the_days_around_them(spark):
     }
 
 
+def test_possible_controls_do_not_multiply_with_the_campaigns_that_start_on_a_day(spark):
+    """Made-up stores 1 to 20 promote from day 8 on, each for another number of days; 101 to 106 only on day 20."""
+    rows = [store_day(s, d, 100 + s, promo=int(8 <= d < 8 + s)) for s in range(1, 21) for d in range(30)]
+    rows += [store_day(s, d, 2 * (s if d < 8 else s + 10), promo=int(d == 20)) for s in range(101, 107) for d in range(30)]
+    store_days = spark.createDataFrame(rows, STORE_DAYS)
+    start = spark.createDataFrame([((D0 - dt.date(1970, 1, 1)).days + 8,)], "start int")
+    assert campaigns._possible_controls(campaigns.trading_days(store_days), start).count() == 26
+    found = {r.store_id: r for r in campaigns.matched_promo_lift(store_days).collect() if r.start_date == D0 + dt.timedelta(days=8)}
+    # From day 20 on no store is without promotion since day 1, so longer campaigns have no controls.
+    assert {s: r.n_controls for s, r in found.items()} == {s: 5 if s <= 12 else 0 for s in range(1, 21)}
+    assert found[7].control_change == pytest.approx(sum((s + 10) / s for s in range(101, 106)) / 5)
+
+
 def test_hours_without_receipts_count_as_zero(spark):
     def receipt(number, store, day, hour, amount, uploaded=0):
         at = dt.datetime.combine(D0 + dt.timedelta(days=day), dt.time(hour))
