@@ -208,6 +208,19 @@ def test_sentence_pieces_equal_the_library_and_come_back(docs, texts):
         assert row.back == (texts[row.doc_id] or "")
 
 
+def test_short_words_are_searched_together(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, codec = SentencePieceProcessor(model_file=path), PieceCodec.from_file(path)
+    letters = np.random.default_rng(0).choice(list("abcdeeinorst  \n\t\0é中▁🙂"), (500, 40))  # made-up words
+    texts = ["".join(row) for row in letters] + ["word " * 3 + "x" * 100, "", None]
+    assert [ids.tolist() for ids in codec.encode_all(texts)] == [model.encode(text or "") for text in texts]
+    alone = []
+    monkeypatch.setattr(PieceCodec, "search", lambda self, word: alone.append(word) or [0])
+    texts = [prose(i, 50) + f"\nline{i}" for i in range(100)]
+    assert [ids.tolist() for ids in codec.encode_all(texts)] == [model.encode(text) for text in texts]
+    assert not alone
+
+
 def test_classifiers_tell_unseen_texts_apart(spark, docs):
     toxic = fit_toxicity([(prose(i, 60) + (f" nastyword {prose(i + 500, 5)}" if i % 2 else ""), i % 2) for i in range(300)])
     assert toxic.score(prose(900, 50) + " nastyword lamp") > 0.7 > 0.3 > toxic.score(prose(901, 50))
