@@ -108,6 +108,29 @@ def test_edited_copies_of_one_text_match_brute_force(spark, width, percent):
     assert 1 < len(set(component.values())) < len(texts)
 
 
+def test_copies_cut_at_the_same_place_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up words: one text, whole copies of it and copies that lack its end, each with edits of its own.
+    # Other texts have the same end.
+    whole = [f"w{i}" for i in range(300)]
+    draw, texts = np.random.default_rng(4), {0: " ".join(whole)}
+    for i in range(1, 401):
+        own = whole[: 300 if i % 2 else 240]
+        for place in draw.integers(0, 240, 2):
+            own[place] = f"x{i}_{place}"
+        texts[i] = " ".join(own)
+    texts |= {i: " ".join([*(f"y{i}_{j}" for j in range(60)), *whole[240:]]) for i in range(1000, 1300)}
+    compared, linked = [], similar_sets._linked
+
+    def count(pairs, *args):
+        compared.append(pairs.count())
+        return linked(pairs, *args)
+
+    monkeypatch.setattr(similar_sets, "_linked", count)
+    found = similar_sets.similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i >= 1000 else 2 if i and i % 2 == 0 else 0 for i in texts}
+    assert sum(compared) < 10 * len(texts)
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_share_a_rare_difference_from_their_head(percent):
     """Made-up sets: a head, and copies that lose and gain members from small common stocks."""
